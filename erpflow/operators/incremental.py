@@ -15,12 +15,15 @@ from erpflow.operators.reshape import one_per_key
 
 
 def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
-                   null_safe: bool = False) -> DataFrame:
+                   null_safe: bool = False, skip_loaded_null_keys: bool = False) -> DataFrame:
     """Delete every target row whose key is in the batch, then add the batch.
 
     A key names a group: all target rows of a batch invoice go.  A NULL key
-    never deletes anything unless ``null_safe`` is set.  Running the same
-    batch twice gives the same rows.
+    never deletes anything unless ``null_safe`` is set, so NULL-key rows pile
+    up when a batch is loaded twice; ``skip_loaded_null_keys`` instead skips
+    NULL-key batch rows already present exactly, which keeps reruns
+    unchanged without deleting anything.  Running the same batch twice gives
+    the same rows for non-NULL keys.
     """
     batch_keys = batch.select(*keys).distinct()
     if null_safe:
@@ -31,7 +34,21 @@ def replace_by_key(target: DataFrame, batch: DataFrame, keys: Sequence[str],
         kept = target.join(batch_keys, cond, "left_anti")
     else:
         kept = target.join(batch_keys, list(keys), "left_anti")
-    return kept.unionByName(batch.select(*target.columns))
+    batch = batch.select(*target.columns)
+    if skip_loaded_null_keys and not null_safe:
+        null_key = None
+        for k in keys:
+            c = F.col(k).isNull()
+            null_key = c if null_key is None else null_key | c
+        fresh = batch.filter(~null_key)
+        stale = batch.filter(null_key)
+        loaded = target.filter(null_key)
+        cond = None
+        for c in target.columns:
+            e = stale[c].eqNullSafe(loaded[c])
+            cond = e if cond is None else cond & e
+        batch = fresh.unionByName(stale.join(loaded, cond, "left_anti"))
+    return kept.unionByName(batch)
 
 
 def replace_by_key_distinct(target: DataFrame, batch: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -211,16 +211,20 @@ def purge_history(history: VersionedTable, account: str = GL_ACCOUNT) -> DataFra
 
 
 # ------------------------------------------------------------- B header history
-def b_header_batch(b_order_hdr: DataFrame) -> DataFrame:
-    """Invoiced B headers, one per ID: largest INV_AMT, then latest INV_DATE,
-    then largest TOT_COST; identical rows count once."""
+def one_header_per_id(b_order_hdr: DataFrame) -> DataFrame:
+    """One B header per ID: largest INV_AMT, then latest INV_DATE, then largest
+    TOT_COST, remaining columns as a final tie-break; identical rows count once."""
     order = [F.col("INV_AMT").desc_nulls_last(), F.col("INV_DATE").desc_nulls_last(),
              F.col("TOT_COST").desc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in b_order_hdr.columns if c not in
               ("ID", "INV_AMT", "INV_DATE", "TOT_COST")]
-    batch = b_order_hdr.filter(_has_invoice()).distinct()
     w = Window.partitionBy("ID").orderBy(*order)
-    return batch.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+    return b_order_hdr.distinct().withColumn("__rn", F.row_number().over(w)).filter("__rn = 1").drop("__rn")
+
+
+def b_header_batch(b_order_hdr: DataFrame) -> DataFrame:
+    """Invoiced B headers, one per ID."""
+    return one_header_per_id(b_order_hdr.filter(_has_invoice()))
 
 
 def merge_b_headers(target: DataFrame, batch: DataFrame) -> DataFrame:
