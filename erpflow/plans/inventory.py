@@ -13,7 +13,7 @@ from erpflow.operators.joins import period_join, role_join, small_side
 from erpflow.operators.reshape import conform, layer_count, layer_mean, round_half_up
 from erpflow.plans.sales import sales_lines_a
 from erpflow.session import job_folder
-from erpflow.sources.io import path_exists, publish, write_partitions
+from erpflow.sources.io import publish, write_partitions
 from erpflow.sources.tables import Tables
 
 # Default run date of the monthly job: mid-month, inside the extracts' range.
@@ -330,3 +330,12 @@ INVENTORY_POSITION_SQL = inventory_position_sql()
 
 INVENTORY_REFRESH_SQL = (f"SELECT location_id, item_id, qty_on_hand, qty_available, trans_date, qty_sold, "
                          f"qty_received FROM ({INVENTORY_POSITION_SQL}) p")
+
+
+def replace_snapshot_months(batch: DataFrame, path: str) -> DataFrame:
+    """Rewrite only the month partitions present in ``batch``; other months stay.
+
+    Applying the same batch twice gives the same table.
+    """
+    write_partitions(conform(batch, SNAPSHOT_COLUMNS), path, ["trans_date"])
+    return conform(batch.sparkSession.read.parquet(path), SNAPSHOT_COLUMNS)

@@ -513,3 +513,48 @@ SELECT ID, CO_NUM, ORD_NUM, INV_NUM, CUST_NUM, SEL_WHSE, INV_AMT, MERCH_AMT,
 FROM b_order_hdr
 WHERE {sql_b_date('ORD_DATE')} IS NOT NULL AND NOT ({_sql_date_invalid('INV_DATE')})
   AND NOT ({_sql_date_invalid('PCK_DATE')}) AND NOT ({_sql_date_invalid('REQ_DATE')})"""
+
+
+# ------------------------------------------------------------- A line history and rebuild
+A_HISTORY_COLUMNS = ("invoice_no string, order_no string, oe_line_number bigint, invoice_date timestamp_ntz, "
+                     "qty_shipped decimal(19,4), extended_price decimal(19,4), cogs_amount decimal(19,4)")
+REBUILD_COLUMNS = ("order_no string, invoice_no string, invoice_date timestamp_ntz, branch string, "
+                   "order_date timestamp_ntz, total_sales double, total_cost double, channel string, company string")
+
+
+def merge_invoice_lines(history: VersionedTable, batch: DataFrame) -> DataFrame:
+    """Replace every stored line of each batch invoice by the batch's lines.
+
+    The merge is written as a new version and readers switch to it only once
+    it is committed; a NULL invoice number never deletes anything.
+    """
+    current = history.read()
+    history.write(replace_by_key(current, batch.select(*current.columns), ["invoice_no"]))
+    return history.read()
+
+
+def invoice_history_rebuild(year_shards: Sequence[DataFrame], b_invoices: DataFrame,
+                            b_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Rebuild A invoice history from yearly shards (union, identical rows
+    once), then the older nine-column merged table: A rows grouped per
+    invoice with no ledger filters, B headers with the customer type's
+    description as channel and no order number.  Returns (history, merged).
+    """
+    history = None
+    for shard in year_shards:
+        history = shard if history is None else history.unionByName(shard)
+    history = history.distinct()
+    a = (history.groupBy("order_no", "invoice_no", "invoice_date", "branch_description", "order_date", "class_1id")
+         .agg((F.max("total_sales") - F.max("freight") - F.max("tax_amount")).alias("total_sales"),
+              F.sum("cogs_amount").alias("total_cost"))
+         .select("order_no", "invoice_no", "invoice_date", F.col("branch_description").alias("branch"),
+                 "order_date", "total_sales", "total_cost", F.col("class_1id").alias("channel"),
+                 F.lit("A").alias("company")))
+    customers = small_side(b_customers.select("CUST_NUM", "CT_DESC"))
+    b = (b_invoices.join(customers, "CUST_NUM", "left")
+         .select(F.lit(None).cast("string").alias("order_no"), F.col("INV_NUM").alias("invoice_no"),
+                 at_midnight(repair_dates("INV_DATE")).alias("invoice_date"), F.col("SEL_WHSE").alias("branch"),
+                 F.lit(None).cast("timestamp_ntz").alias("order_date"), F.col("MERCH_AMT").alias("total_sales"),
+                 F.col("TOT_COST").alias("total_cost"), F.col("CT_DESC").alias("channel"), F.lit("B").alias("company")))
+    merged = conform(a, REBUILD_COLUMNS).unionByName(conform(b, REBUILD_COLUMNS).distinct())
+    return history, merged
