@@ -141,7 +141,10 @@ def top_invoices(invoices: DataFrame, n: int = 100) -> DataFrame:
     """The ``n`` largest invoices by net sales, ranked 1..n with a total tie-break."""
     order = [F.col("total_sales").desc(), F.col("company").asc_nulls_last(),
              F.col("invoice_no").asc_nulls_last(), F.col("order_no").asc_nulls_last(),
-             F.col("invoice_date").asc_nulls_last(), F.col("branch").asc_nulls_last()]
+             F.col("invoice_date").asc_nulls_last(), F.col("branch").asc_nulls_last(),
+             # Beyond the published ranking keys, fix the order of full ties too.
+             F.col("total_cost").asc_nulls_last(), F.col("order_date").asc_nulls_last(),
+             F.col("branch_id").asc_nulls_last(), F.col("channel").asc_nulls_last()]
     top = invoices.filter(F.col("total_sales").isNotNull()).orderBy(*order).limit(n)
     ranked = top.withColumn("rank", F.row_number().over(Window.orderBy(*order)))
     return conform(ranked, "rank int, company string, invoice_no string, order_no string, "
@@ -413,8 +416,9 @@ FROM inv LEFT JOIN locations l
 
 TOP_INVOICES_SQL = f"""
 WITH inv AS ({INVOICES_MERGED_SQL})
-SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, company, invoice_no, order_no,
-            invoice_date NULLS LAST, branch) AS INTEGER) AS rank,
+SELECT CAST(row_number() OVER (ORDER BY total_sales DESC, company NULLS LAST, invoice_no NULLS LAST,
+            order_no NULLS LAST, invoice_date NULLS LAST, branch NULLS LAST, total_cost NULLS LAST,
+            order_date NULLS LAST, branch_id NULLS LAST, channel NULLS LAST) AS INTEGER) AS rank,
        company, invoice_no, order_no, invoice_date, branch, total_sales, total_cost
 FROM inv WHERE total_sales IS NOT NULL
 ORDER BY rank LIMIT 100"""
@@ -439,7 +443,7 @@ SELECT CO_NUM AS company,
        count(DISTINCT CASE WHEN INV_NUM IS NOT NULL AND INV_NUM <> '' THEN INV_NUM END) AS invoices
 FROM b_order_hdr GROUP BY CO_NUM"""
 
-APPROX_CUSTOMERS_MONTHLY_SQL = """
+APPROX_CUSTOMERS_MONTHLY_EXACT_SQL = """
 WITH u AS (
   SELECT 'A' AS company, CAST(date_trunc('month', invoice_date) AS DATE) AS month, customer_id AS customer
   FROM invoice_line
