@@ -13,7 +13,9 @@ Those counts are one running count over the merged boundary points of both
 sides.  Each issue then explodes into exactly the receipts it overlaps
 (together at most #receipts + #issues rows) and equi-joins them by number.
 
-Quantities are carried as exact integers of 1/10000 units.
+Quantities are carried as exact integers of 1/10000 units.  The numbered
+queues and the boundary counts are each used by several later steps, so each
+is written once under the checkpoint dir and read back (lineage is cut there).
 """
 
 from __future__ import annotations
@@ -24,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpflow.operators.scan import running_total
+from erpflow.sources.io import materialize
 
 SCALE = 10_000
 # Width of one chunk of the cumulative axis when counting boundary points:
@@ -62,17 +65,14 @@ def allocate_quantities(moves: DataFrame, keys: Sequence[str], order: Sequence[s
     for c in order:
         e = F.abs(F.col(qty)) if c == qty else F.col(c)
         sort.append(e.desc_nulls_last() if newest_first else e.asc_nulls_first())
-    moves = moves.withColumn("__u", _units(F.col(qty)))
-    receipts = moves.filter(F.col(qty) > 0)
-    issues = moves.filter(F.col(qty) < 0)
-
-    def queue(side: DataFrame) -> DataFrame:
-        s = running_total(side, keys, sort, {"__hi": F.col("__u")}, seq="__seq",
-                          split=split, split_descending=newest_first, null_safe=null_safe)
-        return s.withColumn("__lo", F.col("__hi") - F.col("__u"))
-
-    r = queue(receipts)
-    o = queue(issues)
+    # Both queues are numbered in one pass: the side is part of the group.
+    moves = (moves.filter(F.col(qty) != 0)
+             .withColumns({"__u": _units(F.col(qty)), "__side": F.when(F.col(qty) > 0, 1).otherwise(-1)}))
+    queues = running_total(moves, [*keys, "__side"], sort, {"__hi": F.col("__u")}, seq="__seq",
+                           split=split, split_descending=newest_first, null_safe=null_safe)
+    queues = materialize(queues.withColumn("__lo", F.col("__hi") - F.col("__u")), "allocation_queues")
+    r = queues.filter(F.col("__side") == 1).drop("__side")
+    o = queues.filter(F.col("__side") == -1).drop("__side")
 
     # Merged boundary points: receipt ends, issue starts and issue ends.
     pts = (r.select(*keys, F.col("__hi").alias("__p"), F.lit(1).alias("__r"))
@@ -81,7 +81,7 @@ def allocate_quantities(moves: DataFrame, keys: Sequence[str], order: Sequence[s
            .groupBy(*keys, "__p").agg(F.max("__r").alias("__r")))
     pts = running_total(pts, keys, [F.col("__p").asc()], {"__le": F.col("__r")},
                         split=F.floor(F.col("__p") / F.lit(POINT_CHUNK)), null_safe=null_safe)
-    pts = pts.withColumn("__lt", F.col("__le") - F.col("__r"))
+    pts = materialize(pts.withColumn("__lt", F.col("__le") - F.col("__r")), "allocation_points")
 
     totals = r.groupBy(*keys).agg(F.max("__hi").alias("__tin"), F.max("__seq").alias("__nr"))
     lo_pts = pts.select(*keys, F.col("__p").alias("__lo"), F.col("__le").alias("__a_le"))

@@ -197,3 +197,18 @@ class VersionedTable:
             return current
         df.write.mode("overwrite").parquet(self._folder(version))
         return version
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the checkpoint dir and read it back.
+
+    Used where a plan branches: every consumer then reads the stored rows
+    instead of re-running (and re-planning) the shared lineage, and the rows
+    survive the loss of the executors that computed them.
+    """
+    from erpflow.session import job_folder
+
+    spark = df.sparkSession
+    path = job_folder(spark, name)
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)
