@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.columns import strip_domain
 from erpflow.functions.dates import lookback
+from erpflow.operators.incremental import replace_by_key
 from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import column_names, conform, top_per_group
 from erpflow.plans.common import AS_OF, DOMAIN
@@ -148,3 +149,58 @@ c AS (SELECT DISTINCT o.company, o.prod_num, o.vendor_id, o.vendor_name, s.po_co
 SELECT company, prod_num, vendor_id, vendor_name, po_count FROM (
   SELECT *, row_number() OVER (PARTITION BY company, prod_num ORDER BY po_count DESC, vendor_name, vendor_id) AS rn
   FROM c) r WHERE rn = 1"""
+
+
+# ------------------------------------------------------------- source B and vendor feeds
+def purchase_lines_b(po_line_b: DataFrame, po_hdr_b: DataFrame, product: DataFrame, category: DataFrame,
+                     vendor: DataFrame, buyer: DataFrame, start, end=None, company: str = "001",
+                     warehouse_names: dict[str, str] | None = None, zero_fill: bool = True) -> DataFrame:
+    """B purchase-history lines in the shared 25-column layout.
+
+    A line's header is the part of its ID before '!'.  Every dimension is
+    joined within the company.  The buyer name falls back to the buyer code;
+    known bad delivery dates read as 1900-01-01; warehouse names come from
+    the caller's ``warehouse_names`` (unknown codes keep the code).  With
+    ``zero_fill`` missing quantities and amounts read as 0.  Orders dated in
+    ``[start, end)`` are kept.
+    """
+    from erpflow.functions.columns import concat_text, decode_labels, key_prefix
+    from erpflow.functions.dates import calendar_filter, repair_dates
+
+    names = warehouse_names or {}
+    hdr = po_hdr_b.filter((F.col("CO_NUM") == company)).withColumn("__po_date", F.col("PO_DATE").cast("date"))
+    hdr = hdr.filter(calendar_filter(F.col("__po_date").cast("timestamp_ntz"), start, end))
+    lines = po_line_b.withColumn("__hid", key_prefix("ID", sep="!")).drop("CO_NUM")
+    j = lines.join(hdr.withColumnRenamed("ID", "__hid"), "__hid", "inner")
+    scoped = ["CO_NUM"]
+    j = (j.join(product.select("CO_NUM", "PROD_NUM", "PLINE_NUM", concat_text("PROD_DESC1", F.lit(" "), "PROD_DESC2")
+                               .alias("__desc")), [*scoped, "PROD_NUM"], "left")
+         .join(small_side(category.select("CO_NUM", "PLINE_NUM", "PLINE_DESC")), [*scoped, "PLINE_NUM"], "left")
+         .join(small_side(vendor.select("CO_NUM", "VEND_NUM", "VEND_DESC")), [*scoped, "VEND_NUM"], "left")
+         .join(small_side(buyer.select("CO_NUM", "BUYER_NUM", "BUYER_DESC")), [*scoped, "BUYER_NUM"], "left"))
+
+    def measure(c):
+        return F.coalesce(F.col(c), F.lit(0)) if zero_fill else F.col(c)
+
+    out = j.select(
+        F.lit("B").alias("company"), F.lit("B").alias("erp"), "PO_TYPE",
+        # B keeps order, line and vendor numbers as text; the shared layout holds them as numbers.
+        F.col("PO_NUM").try_cast("bigint").alias("po_no"), F.col("SEQ_NUM").try_cast("bigint").alias("line_no"),
+        F.col("VEND_NUM").try_cast("bigint").alias("vendor_id"), F.col("VEND_DESC").alias("vendor_name"),
+        F.col("BUYER_NUM").alias("buyer"), F.coalesce("BUYER_DESC", "BUYER_NUM").alias("buyer_name"),
+        F.col("PROD_NUM").alias("prod_num"), F.col("__desc").alias("prod_desc"), F.col("PLINE_DESC").alias("prod_group"),
+        F.col("VPROD_NUM").alias("supplier_part_no"), F.col("UN_MEAS").alias("unit_of_measure"),
+        measure("ORD_QTY").alias("qty_ordered"), measure("REC_QTY").alias("qty_received"),
+        measure("GRS_COST").alias("unit_price"), measure("EXT_AMT").alias("ext_price"),
+        F.col("WHSE_NUM").alias("location_id"), decode_labels("WHSE_NUM", names, keep_code=True).alias("location_name"),
+        F.col("CENTRAL_WHSE_NUM").alias("branch_id"),
+        decode_labels("CENTRAL_WHSE_NUM", names, keep_code=True).alias("branch_name"),
+        F.col("__po_date").alias("order_date"), F.col("REC_DATE").cast("date").alias("received_date"),
+        repair_dates("DEL_DATE", {"0000-00-00": "1900-01-01", "1606-00-00": "1900-01-01"}).alias("promised_del_date"))
+    return conform(out.withColumnRenamed("PO_TYPE", "po_type"), PURCHASE_COLUMNS).distinct()
+
+
+def vendor_open_orders(current: DataFrame, feed: DataFrame, vendor: str = "vendor") -> DataFrame:
+    """A vendor feed replaces every open order of each vendor it mentions;
+    vendors absent from the feed keep theirs."""
+    return replace_by_key(current, feed.select(*current.columns), [vendor])

@@ -10,7 +10,7 @@ from erpflow.plans.fulfilment import fulfilment_timeline
 from erpflow.plans.inventory import (inventory_backfill, inventory_snapshot_b, inventory_transfers,
                                      transfer_lanes)
 from erpflow.plans.invoices import invoice_history_rebuild, invoices_merged
-from erpflow.plans.purchasing import primary_vendor, purchase_lines_a
+from erpflow.plans.purchasing import primary_vendor, purchase_lines_a, purchase_lines_b, vendor_open_orders
 from erpflow.plans.reconciliation import item_cross_reference, item_exceptions
 from erpflow.plans.receiving import receiving_bin_stock
 from erpflow.plans.sales import sales_pivot_monthly
@@ -181,3 +181,27 @@ def test_history_rebuild_unions_shards(spark):
     assert history.count() == 1
     assert {(r.company, r.channel, r.order_no) for r in merged.collect()} == {("A", "Retail", "0000000009"),
                                                                             ("B", "Retail", None)}
+
+
+def test_purchase_lines_b_fallbacks(spark):
+    line = spark.createDataFrame([("001-9!1", "1", "P1", "VP", "EA", None, None, Decimal(2), Decimal(4), "01", "0000-00-00")],
+                                 "ID string, SEQ_NUM string, PROD_NUM string, VPROD_NUM string, UN_MEAS string, "
+                                 "ORD_QTY decimal(19,4), REC_QTY decimal(19,4), GRS_COST decimal(19,4), "
+                                 "EXT_AMT decimal(19,4), WHSE_NUM string, DEL_DATE string")
+    hdr = spark.createDataFrame([("001-9", "001", "S", "9", "101", "B7", "01", "2021-03-01", None)],
+                                "ID string, CO_NUM string, PO_TYPE string, PO_NUM string, VEND_NUM string, "
+                                "BUYER_NUM string, CENTRAL_WHSE_NUM string, PO_DATE string, REC_DATE string")
+    product = spark.createDataFrame([], "CO_NUM string, PROD_NUM string, PLINE_NUM string, PROD_DESC1 string, PROD_DESC2 string")
+    cat = spark.createDataFrame([], "CO_NUM string, PLINE_NUM string, PLINE_DESC string")
+    vend = spark.createDataFrame([("001", "101", "Vendor One")], "CO_NUM string, VEND_NUM string, VEND_DESC string")
+    buyer = spark.createDataFrame([], "CO_NUM string, BUYER_NUM string, BUYER_DESC string")
+    row = purchase_lines_b(line, hdr, product, cat, vend, buyer, start="2021-01-01",
+                           warehouse_names={"01": "Made-up Warehouse"}).first()
+    assert (row.buyer_name, row.qty_ordered, str(row.promised_del_date), row.location_name, row.vendor_name) == \
+        ("B7", 0.0, "1900-01-01", "Made-up Warehouse", "Vendor One")
+
+
+def test_vendor_feed_replaces_only_mentioned_vendors(spark):
+    current = spark.createDataFrame([("V1", "1"), ("V1", "2"), ("V2", "3")], "vendor string, po string")
+    feed = spark.createDataFrame([("V1", "9")], "vendor string, po string")
+    assert sorted(tuple(r) for r in vendor_open_orders(current, feed).collect()) == [("V1", "9"), ("V2", "3")]
