@@ -13,7 +13,8 @@ from erpflow.functions.columns import any_nonzero
 from erpflow.functions.rules import fill_by_lookup, fill_by_prefix_rules
 from erpflow.operators.reshape import conform
 from erpflow.plans.common import PIVOT_MONTHS
-from erpflow.plans.sales import pivot_columns, sales_pivot_monthly
+from erpflow.plans.sales import pivot_columns
+from erpflow.sources.io import materialize
 
 
 def sku_report_columns(months: Sequence[str] = PIVOT_MONTHS) -> str:
@@ -25,19 +26,30 @@ def sku_vendor_sales(sales: DataFrame, primary_vendor: DataFrame, rules: DataFra
                      months: Sequence[str] = PIVOT_MONTHS) -> DataFrame:
     """Monthly sales and units per company and SKU with a vendor.
 
-    Rows are the (company, SKU) pairs of the monthly pivot with a non-zero
-    cell.  Description and group are each the smallest non-NULL value per SKU
+    Rows are the (company, SKU) pairs with a non-zero month cell (cells as
+    in the monthly pivot).  Description and group are each the smallest non-NULL value per SKU
     across companies.  The vendor is the SKU's primary vendor; prefix rules
     then fill (or overwrite) the name, and a missing ID is looked up from the
     filled name.
     """
-    pivot = sales_pivot_monthly(sales, months)
-    cells = [c for c in pivot.columns if c.startswith("sales_") or c.startswith("units_")]
-    rows = pivot.filter(any_nonzero(cells))
-    desc = sales.groupBy("prod_num").agg(F.min("prod_desc").alias("prod_desc"),
-                                         F.min("prod_group").alias("prod_group"))
+    # One pass over the sales lines: month cells, and each company's smallest
+    # description and group; the per-SKU minimum across companies is then
+    # taken over that small aggregate.
+    label = F.date_format("invoice_date", "yyyy_MM")
+    zero = F.lit(0).cast("decimal(29,4)")
+    cells = [F.coalesce(F.sum(F.when(label == m, F.col("extended_price"))), zero).alias(f"sales_{m}")
+             for m in months]
+    cells += [F.coalesce(F.sum(F.when(label == m, F.col("qty_shipped").cast("decimal(19,4)"))), F.lit(0))
+              .cast("double").alias(f"units_{m}") for m in months]
+    per_sku = sales.groupBy("company", "prod_num").agg(*cells, F.min("prod_desc").alias("__desc"),
+                                                       F.min("prod_group").alias("__group"))
+    names = [f"sales_{m}" for m in months] + [f"units_{m}" for m in months]
+    desc = per_sku.groupBy("prod_num").agg(F.min("__desc").alias("prod_desc"), F.min("__group").alias("prod_group"))
+    rows = per_sku.filter(any_nonzero(names)).drop("__desc", "__group")
     pv = primary_vendor.select("company", "prod_num", "vendor_id", "vendor_name")
-    j = rows.join(desc, "prod_num", "left").join(pv, ["company", "prod_num"], "left")
+    # The rules read the SKU rows twice (their keys, then the join back), so the
+    # SKU-grain table is stored once instead of recomputing the sales lineage.
+    j = materialize(rows.join(desc, "prod_num", "left").join(pv, ["company", "prod_num"], "left"), "sku_rows")
     j = fill_by_prefix_rules(j, rules)
     j = fill_by_lookup(j, lookup)
     return conform(j, sku_report_columns(months))
