@@ -85,8 +85,17 @@ def round_half_up(c: ColumnLike, scale: int) -> Column:
     return F.round(col(c), scale)
 
 
-def sequence_events(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
-    """Number each key's events 1, 2, ... in ``order`` (which should be total)."""
+def sequence_events(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "seq",
+                    split: Column | None = None) -> DataFrame:
+    """Number each key's events 1, 2, ... in ``order`` (which should be total).
+
+    With ``split`` (a coarse key following ``order``, such as the day) a key
+    with very many events is numbered in parallel chunks; see
+    ``operators.scan.running_total``.
+    """
+    if split is not None:
+        from erpflow.operators.scan import running_total
+        return running_total(df, keys, order, {}, seq=name, split=split)
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
@@ -117,18 +126,20 @@ def top_per_group(df: DataFrame, keys: Sequence[str], order: Sequence[tuple[str,
 
 
 def monthly_pivot(df: DataFrame, keys: Sequence[str], date_col: str,
-                  measures: dict[str, Column], months: Sequence[str]) -> DataFrame:
+                  measures: dict[str, tuple[Column, str]], months: Sequence[str]) -> DataFrame:
     """One column per listed month (``YYYY_MM``) and measure, in one pass.
 
-    Output columns are ``{measure}_{YYYY_MM}``; empty months are 0.
+    ``measures`` maps a name to ``(expression, output type)``; output columns
+    are ``{name}_{YYYY_MM}`` and empty months are 0.  The pivot is one
+    aggregate of conditional sums: a single shuffle with map-side combining,
+    where ``groupBy().pivot()`` plans two aggregates.  Only keys with a line
+    in the listed months appear.
     """
-    labelled = df.withColumn("__month", F.date_format(F.col(date_col), "yyyy_MM"))
-    labelled = labelled.filter(F.col("__month").isin(list(months)))
-    pivoted = (labelled.groupBy(*keys).pivot("__month", list(months))
-               .agg(*[F.sum(expr).alias(name) for name, expr in measures.items()]))
-    out = []
-    for name in measures:
+    label = F.date_format(F.col(date_col), "yyyy_MM")
+    inside = df.filter(label.isin(list(months))).withColumn("__month", label)
+    aggs = []
+    for name, (expr, typ) in measures.items():
         for m in months:
-            src = f"{m}_{name}" if len(measures) > 1 else m
-            out.append(F.coalesce(F.col(f"`{src}`"), F.lit(0)).alias(f"{name}_{m}"))
-    return pivoted.select(*keys, *out)
+            cell = F.sum(F.when(F.col("__month") == m, expr))
+            aggs.append(F.coalesce(cell, F.lit(0).cast(typ)).cast(typ).alias(f"{name}_{m}"))
+    return inside.groupBy(*keys).agg(*aggs)

@@ -63,9 +63,14 @@ def order_events(audit_trail: DataFrame, column: str) -> DataFrame:
 
 
 def numbered_events(events: DataFrame) -> DataFrame:
-    """Number each order line's events by time, then value, then login."""
+    """Number each order line's events by time, then value, then login.
+
+    Numbering runs in day chunks, so an order line with a flood of change
+    rows is not numbered in a single task.
+    """
     return sequence_events(events, ["order_no", "line_no"],
-                           [F.col("date_created"), F.col("new_value"), F.col("created_by")], name="seq")
+                           [F.col("date_created"), F.col("new_value"), F.col("created_by")], name="seq",
+                           split=F.to_date("date_created"))
 
 
 def pick_events_numbered(audit_trail: DataFrame) -> DataFrame:
@@ -143,7 +148,8 @@ def fulfilment_timeline(oe_line: DataFrame, audit_trail: DataFrame, oe_pick_tick
     changed, lines = _changed_lines(oe_line, audit_trail, as_of, lookback_days)
     tickets = changed_keys(_live_tickets(oe_pick_ticket), changed, ["order_no"])
     tickets = sequence_events(tickets.withColumnRenamed("line_no", "__line"), ["order_no", "__line"],
-                              [F.col("print_date"), F.col("pick_ticket_no")], name="__n")
+                              [F.col("print_date"), F.col("pick_ticket_no")], name="__n",
+                              split=F.to_date("print_date"))
     tickets = tickets.withColumnRenamed("__line", "line_no")
 
     def events(column: str, qty: str, when: str, who: str) -> DataFrame:

@@ -10,10 +10,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from erpflow.functions.columns import key_prefix, normalize_id, substring_field
-from erpflow.functions.dates import (as_date, as_timestamp, at_midnight, date_is_invalid,
+from erpflow.functions.dates import (as_timestamp, at_midnight, date_is_invalid,
                                      date_lookback, lookback, month_start, repair_dates, strict_date)
 from erpflow.operators.incremental import (batch_landed, delete_where, key_retention, purge_impact,
-                                           replace_by_key, replace_by_key_single)
+                                           replace_by_key)
 from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import conform
 from erpflow.plans.common import (AS_OF, AS_OF_DATE, EXCLUDED_CUSTOMER, EXCLUDED_CUSTOMERS,

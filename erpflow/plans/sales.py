@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from erpflow.functions.columns import blank_to_zero, decode_labels, key_prefix, substring_field
 from erpflow.functions.dates import at_midnight, date_lookback, lookback, repair_dates
 from erpflow.operators.joins import small_side
-from erpflow.operators.reshape import conform, top_per_group
+from erpflow.operators.reshape import conform, monthly_pivot, top_per_group
 from erpflow.plans.common import (AS_OF, AS_OF_DATE, B_COMPANY, PIVOT_MONTHS, SALES_COLUMNS, sql_b_date,
                                   sql_b_qty)
 from erpflow.session import job_folder
@@ -145,18 +145,12 @@ def pivot_columns(months: Sequence[str] = PIVOT_MONTHS) -> str:
 def sales_pivot_monthly(sales: DataFrame, months: Sequence[str] = PIVOT_MONTHS) -> DataFrame:
     """One row per company and product with sales and units per listed month.
 
-    Every line counts, equal ones included, and empty months are 0.  The
-    pivot is one aggregate of conditional sums: a single shuffle with
-    map-side combining, where ``groupBy().pivot()`` would plan two.
+    Every line counts, equal ones included, and empty months are 0 (one
+    aggregate of conditional sums, see ``operators.reshape.monthly_pivot``).
     """
-    label = F.date_format("invoice_date", "yyyy_MM")
-    inside = sales.filter(label.isin(list(months))).withColumn("__m", label)
-    zero = F.lit(0).cast("decimal(29,4)")
-    aggs = [F.coalesce(F.sum(F.when(F.col("__m") == m, F.col("extended_price"))), zero).alias(f"sales_{m}")
-            for m in months]
-    aggs += [F.coalesce(F.sum(F.when(F.col("__m") == m, _qty_exact())), F.lit(0)).cast("double")
-             .alias(f"units_{m}") for m in months]
-    g = inside.groupBy("company", "prod_num").agg(*aggs)
+    g = monthly_pivot(sales, ["company", "prod_num"], "invoice_date",
+                      {"sales": (F.col("extended_price"), "decimal(29,4)"),
+                       "units": (_qty_exact(), "double")}, months)
     return conform(g, "company string, prod_num string, " + pivot_columns(months))
 
 

@@ -4,7 +4,6 @@ and plans stay free of Python UDFs, cartesian products and nested-loop joins."""
 from __future__ import annotations
 
 import bisect
-import datetime as dt
 import os
 import tempfile
 from collections import Counter
