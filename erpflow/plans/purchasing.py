@@ -204,3 +204,49 @@ def vendor_open_orders(current: DataFrame, feed: DataFrame, vendor: str = "vendo
     """A vendor feed replaces every open order of each vendor it mentions;
     vendors absent from the feed keep theirs."""
     return replace_by_key(current, feed.select(*current.columns), [vendor])
+
+
+# ------------------------------------------------------------- open order follow-up
+# Lateness buckets of open purchase lines, in days past the due date.
+AGING_BUCKETS = (("not due", None, 0), ("1-30", 1, 30), ("31-60", 31, 60), ("61-90", 61, 90), ("over 90", 91, None))
+AGING_AS_OF = "2021-10-01"
+
+
+def open_po_aging(po_line: DataFrame, as_of=AGING_AS_OF) -> DataFrame:
+    """Open purchase lines (nothing received yet) per vendor, location and lateness bucket.
+
+    Lateness is whole days from the due date to ``as_of``; lines without a
+    due date form their own bucket.  Open quantity is ordered less received,
+    valued at the unit price; each distinct line counts once.
+    """
+    lines = po_line.filter(F.col("received_date").isNull()).distinct()
+    late = F.datediff(F.lit(str(as_of)[:10]).cast("date"), F.col("date_due").cast("date"))
+    bucket = F.when(F.col("date_due").isNull(), F.lit("no due date"))
+    for name, lo, hi in AGING_BUCKETS:
+        cond = F.lit(True)
+        if lo is not None:
+            cond = cond & (late >= lo)
+        if hi is not None:
+            cond = cond & (late <= hi)
+        bucket = bucket.when(cond, F.lit(name))
+    open_qty = F.col("qty_ordered") - F.coalesce(F.col("qty_received"), F.lit(0))
+    g = (lines.groupBy("vendor_id", "vendor_name", "location_id", bucket.alias("bucket"))
+         .agg(F.count("*").alias("lines"), F.sum(open_qty).alias("open_qty"),
+              F.sum(open_qty.cast("decimal(18,4)") * F.col("unit_price").cast("decimal(18,4)")).alias("open_value")))
+    return conform(g, "vendor_id bigint, vendor_name string, location_id bigint, bucket string, lines bigint, "
+                      "open_qty decimal(30,4), open_value decimal(38,8)")
+
+
+def run_open_po_aging(spark: SparkSession, root: str) -> DataFrame:
+    return open_po_aging(Tables(spark, root).po_line)
+
+
+OPEN_PO_AGING_SQL = f"""
+WITH l AS (SELECT DISTINCT * FROM po_line WHERE received_date IS NULL),
+b AS (SELECT *, date_diff('day', CAST(date_due AS DATE), DATE '{AGING_AS_OF}') AS late FROM l)
+SELECT vendor_id, vendor_name, location_id,
+       CASE WHEN date_due IS NULL THEN 'no due date' WHEN late <= 0 THEN 'not due' WHEN late <= 30 THEN '1-30'
+            WHEN late <= 60 THEN '31-60' WHEN late <= 90 THEN '61-90' ELSE 'over 90' END AS bucket,
+       count(*) AS lines, CAST(sum(qty_ordered - coalesce(qty_received, 0)) AS DECIMAL(30,4)) AS open_qty,
+       CAST(sum((qty_ordered - coalesce(qty_received, 0)) * unit_price) AS DECIMAL(38,8)) AS open_value
+FROM b GROUP BY 1, 2, 3, 4"""

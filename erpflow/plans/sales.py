@@ -297,3 +297,35 @@ SELECT company, sales_location_id, customer_id, sales FROM (
   SELECT *, row_number() OVER (PARTITION BY company, sales_location_id
                                ORDER BY sales DESC, customer_id ASC NULLS LAST) AS rn FROM c) r
 WHERE rn = 1"""
+
+
+# ------------------------------------------------------------- service level
+def fill_rate_monthly(invoice_line: DataFrame) -> DataFrame:
+    """Requested and shipped quantity and their ratio per selling location and invoice month.
+
+    Each distinct invoice line counts once; the rate is NULL when nothing was
+    requested.  Computed as one aggregate over the A invoice lines.
+    """
+    lines = invoice_line.select("invoice_no", "oe_line_number", "sales_location_id", "invoice_date",
+                                "qty_requested", "qty_shipped").distinct()
+    g = (lines.groupBy("sales_location_id", F.trunc(F.col("invoice_date").cast("date"), "month").alias("month"))
+         .agg(F.count("*").alias("lines"), F.sum("qty_requested").alias("requested"),
+              F.sum("qty_shipped").alias("shipped")))
+    g = g.withColumn("fill_rate", F.when(F.col("requested") != 0,
+                                         (F.col("shipped") / F.col("requested")).cast("decimal(12,6)")))
+    return conform(g, "sales_location_id bigint, month date, lines bigint, requested decimal(29,4), "
+                      "shipped decimal(29,4), fill_rate decimal(12,6)")
+
+
+def run_fill_rate_monthly(spark: SparkSession, root: str) -> DataFrame:
+    return fill_rate_monthly(Tables(spark, root).invoice_line)
+
+
+FILL_RATE_MONTHLY_SQL = """
+WITH l AS (SELECT DISTINCT invoice_no, oe_line_number, sales_location_id, invoice_date, qty_requested, qty_shipped
+           FROM invoice_line)
+SELECT sales_location_id, CAST(date_trunc('month', invoice_date) AS DATE) AS month, count(*) AS lines,
+       CAST(sum(qty_requested) AS DECIMAL(29,4)) AS requested, CAST(sum(qty_shipped) AS DECIMAL(29,4)) AS shipped,
+       CASE WHEN sum(qty_requested) <> 0
+            THEN CAST(CAST(sum(qty_shipped) AS DECIMAL(38,10)) / sum(qty_requested) AS DECIMAL(12,6)) END AS fill_rate
+FROM l GROUP BY 1, 2"""
