@@ -91,9 +91,12 @@ def refresh_sales(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, l
     a_batch = sales_lines_a(tables.invoice_line, tables.oe_line, tables.locations, as_of, lookback_days)
     b_batch = sales_lines_b(tables.b_order_line, tables.b_order_hdr, str(as_of)[:10], lookback_days, company)
     a_hist.write(replace_by_key(a_hist.read(SALES_COLUMNS), a_batch, ["invoice_no"], skip_loaded_null_keys=True))
-    b_hist.write(replace_by_key(b_hist.read(B_SALES_COLUMNS), b_batch.distinct(), ["invoice_no"],
+    b_hist.write(replace_by_key(b_hist.read(B_SALES_COLUMNS), b_batch, ["invoice_no"],
                                 skip_loaded_null_keys=True))
-    merged = sales_merged(a_hist.read(), b_hist.read()).distinct()
+    # Each history holds distinct lines (batches replace whole invoices and an
+    # already stored NULL-invoice line is not added twice), and the sources
+    # differ in company, so the union needs no distinct.
+    merged = sales_merged(a_hist.read(), b_hist.read())
     return _publish_pair(merged, base, "sales")
 
 

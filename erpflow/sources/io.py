@@ -97,16 +97,19 @@ def truncate_reload(df: DataFrame, path: str, target_schema: StructType | None =
 def publish(df: DataFrame, targets: list[str]) -> DataFrame:
     """Write one result to several locations, computing it only once.
 
-    The first target is written from the plan; the others are copied from it,
-    so the plan's shuffles run a single time.  Returns the first target.
+    Each target is a ``VersionedTable``: the new state becomes visible to
+    readers only after its write has committed, so a failed run never leaves
+    a reporting table empty.  The first target is written from the plan and
+    the others are copied from it, so the plan's shuffles run a single time.
+    Returns the first target's new state.
     """
     spark = df.sparkSession
-    first, *rest = targets
-    df.write.mode("overwrite").parquet(first)
-    written = spark.read.parquet(first)
+    first, *rest = [VersionedTable(spark, t) for t in targets]
+    first.write(df)
+    written = first.read()
     for target in rest:
-        written.write.mode("overwrite").parquet(target)
-    return spark.read.parquet(first)
+        target.write(written)
+    return first.read()
 
 
 def archive_year(df: DataFrame, date_col: str, year: int, path: str) -> None:
