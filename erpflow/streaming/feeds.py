@@ -81,24 +81,27 @@ def _stamp(arrived: str = "arrived_at", name: str = "file_name"):
     return F.struct(F.col(arrived).alias("a"), F.col(name).alias("f"))
 
 
+STAMP_COLUMNS = "branch_code string, arrived_at timestamp_ntz, file_name string"
+
+
 def apply_branch_files(batch: DataFrame, target: str, batch_id: int) -> None:
     """Replace, per branch, the stored rows by the rows of the latest file in the batch.
 
     The target is partitioned by ``slot``: the branch code, or for rows with
     no branch a slot per batch so they accumulate.  Only touched slots are
-    rewritten (dynamic partition overwrite), so a replayed batch rewrites the
-    same slots with the same rows.
+    rewritten (dynamic partition overwrite).  A small stamps table, one row
+    per branch naming the file it holds, decides whether an incoming file is
+    later than the held one without scanning the target; it is versioned by
+    batch, so a replayed batch rewrites the same slots and skips the stamps.
     """
     spark = batch.sparkSession
+    stamps = VersionedTable(spark, f"{target.rstrip('/')}_stamps")
     rows = batch.select(*[c.split(" ")[0] for c in BRANCH_STOCK_COLUMNS.split(", ")])
     latest = (rows.filter(F.col("branch_code").isNotNull()).groupBy("branch_code")
               .agg(F.max(_stamp()).alias("__new")))
-    if path_exists(spark, target):
-        held = (spark.read.schema(BRANCH_STOCK_COLUMNS + ", slot string").parquet(target)
-                .filter(F.col("branch_code").isNotNull())
-                .groupBy("branch_code").agg(F.max(_stamp()).alias("__held")))
-        latest = latest.join(held, "branch_code", "left").filter(
-            F.col("__held").isNull() | (F.col("__new") >= F.col("__held")))
+    held = stamps.read(STAMP_COLUMNS).select("branch_code", _stamp().alias("__held"))
+    latest = latest.join(held, "branch_code", "left").filter(
+        F.col("__held").isNull() | (F.col("__new") >= F.col("__held")))
     winners = latest.select("branch_code", F.col("__new.a").alias("arrived_at"), F.col("__new.f").alias("file_name"))
     replacing = rows.join(winners, ["branch_code", "arrived_at", "file_name"], "left_semi").withColumn(
         "slot", F.concat(F.lit("b="), F.col("branch_code")))
@@ -106,6 +109,10 @@ def apply_branch_files(batch: DataFrame, target: str, batch_id: int) -> None:
     out = replacing.unionByName(loose)
     (out.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("slot").parquet(target))
+    current = stamps.read(STAMP_COLUMNS)
+    updated = current.join(winners.select("branch_code"), "branch_code", "left_anti").unionByName(
+        winners.select("branch_code", "arrived_at", "file_name"))
+    stamps.write(updated, version=batch_id + 1)
 
 
 def branch_stock_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,

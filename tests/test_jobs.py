@@ -165,3 +165,15 @@ def test_date_filters_reach_the_scan(spark, root):
     plan = invoices.run_invoice_lines_a(spark, root)._jdf.queryExecution().executedPlan().toString()
     assert "PushedFilters" in plan and "invoice_date" in plan.split("PushedFilters")[1][:400]
     assert "ReadSchema" in plan
+
+
+def test_branch_stock_ignores_an_older_file_landing_late(spark):
+    base = scratch()
+    landing = f"{base}/landing"
+    _land(spark, landing, {"new.csv": [("2021-02-01 00:00:00", "1", "B", "EA", "EA", "002", "5")]})
+    feeds.branch_stock_stream(spark, landing, f"{base}/target", f"{base}/ckpt", null_value="\\N")
+    _land(spark, landing, {"old.csv": [("2021-01-01 00:00:00", "1", "A", "EA", "EA", "002", "1"),
+                                       ("2021-01-01 00:00:00", "2", "C", "EA", "EA", "004", "2")]})
+    out = feeds.branch_stock_stream(spark, landing, f"{base}/target", f"{base}/ckpt", null_value="\\N")
+    assert sorted((r.branch_code, r.item, r.file_name) for r in out.collect()) == [
+        ("002", "B", "new.csv"), ("004", "C", "old.csv")]
