@@ -20,15 +20,23 @@ from erpflow.functions.columns import normalize_id
 BROADCAST_MAX_ROWS = 200_000
 
 
+_checked: dict[tuple, bool] = {}
+
+
 def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
 
     The check reads at most ``max_rows + 1`` rows (``limit`` stops early), so
-    it is cheap for a small side and bounded for a large one.
+    it is cheap for a small side and bounded for a large one.  The answer is
+    remembered for the same plan over the same input files (a rewritten
+    table has new files, so it is counted again).
     """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df
+    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
+    small = _checked.get(key)
+    if small is None:
+        small = df.limit(max_rows + 1).count() <= max_rows
+        _checked[key] = small
+    return F.broadcast(df) if small else df
 
 
 def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | Column) -> DataFrame:

@@ -16,11 +16,11 @@ def conform(df: DataFrame, columns: str) -> DataFrame:
     Every dataset ends with this, so both sources union by name into one
     schema and the declared types are the published ones.
     """
-    fields = []
+    exprs = []
     for part in _split_ddl(columns):
         name, typ = part.strip().split(" ", 1)
-        fields.append(F.col(name).cast(typ.strip()).alias(name))
-    return df.select(*fields)
+        exprs.append(f"CAST(`{name}` AS {typ.strip()}) AS `{name}`")
+    return df.selectExpr(*exprs)
 
 
 def _split_ddl(ddl: str) -> list[str]:
