@@ -9,13 +9,13 @@ queues until either runs out.
 The overlaps are found without comparing all pairs.  For an issue with
 interval ``(lo, hi]`` the receipts it touches are numbers ``a .. b`` where
 ``a = 1 + #{receipts with hi_r <= lo}`` and ``b = 1 + #{receipts with hi_r < hi}``.
-Those counts are one running count over the merged boundary points of both
-sides.  Each issue then explodes into exactly the receipts it overlaps
+Those counts come from one running count of receipt ends over a stream that
+also carries each issue's start and end.  Each issue then explodes into exactly the receipts it overlaps
 (together at most #receipts + #issues rows) and equi-joins them by number.
 
 Quantities are carried as exact integers of 1/10000 units.  The numbered
-queues and the boundary counts are each used by several later steps, so each
-is written once under the checkpoint dir and read back (lineage is cut there).
+queues are used by several later steps, so they are written once under the
+checkpoint dir and read back (lineage is cut there).
 """
 
 from __future__ import annotations
@@ -74,19 +74,25 @@ def allocate_quantities(moves: DataFrame, keys: Sequence[str], order: Sequence[s
     r = queues.filter(F.col("__side") == 1).drop("__side")
     o = queues.filter(F.col("__side") == -1).drop("__side")
 
-    # Merged boundary points: receipt ends, issue starts and issue ends.
-    pts = (r.select(*keys, F.col("__hi").alias("__p"), F.lit(1).alias("__r"))
-           .unionByName(o.select(*keys, F.col("__hi").alias("__p"), F.lit(0).alias("__r")))
-           .unionByName(o.select(*keys, F.col("__lo").alias("__p"), F.lit(0).alias("__r")))
-           .groupBy(*keys, "__p").agg(F.max("__r").alias("__r")))
-    pts = running_total(pts, keys, [F.col("__p").asc()], {"__le": F.col("__r")},
-                        split=F.floor(F.col("__p") / F.lit(POINT_CHUNK)), null_safe=null_safe)
-    pts = materialize(pts.withColumn("__lt", F.col("__le") - F.col("__r")), "allocation_points")
+    # One ordered stream per group: receipt ends, and each issue's start and
+    # end as queries.  At equal positions an end query sorts before the
+    # receipt end and a start query after it, so one running count of receipt
+    # ends gives #{hi_r < hi} at the end and #{hi_r <= lo} at the start.
+    ends = r.select(*keys, F.col("__hi").alias("__p"), F.lit(1).alias("__rank"), F.lit(None).cast("int")
+                    .alias("__q"), F.lit(1).alias("__r"))
+    q_hi = o.select(*keys, F.col("__hi").alias("__p"), F.lit(0).alias("__rank"), F.col("__seq").alias("__q"),
+                    F.lit(0).alias("__r"))
+    q_lo = o.select(*keys, F.col("__lo").alias("__p"), F.lit(2).alias("__rank"), F.col("__seq").alias("__q"),
+                    F.lit(0).alias("__r"))
+    stream = running_total(ends.unionByName(q_hi).unionByName(q_lo), keys,
+                           [F.col("__p").asc(), F.col("__rank").asc(), F.col("__q").asc()], {"__c": F.col("__r")},
+                           split=F.floor(F.col("__p") / F.lit(POINT_CHUNK)), null_safe=null_safe)
+    counts = (stream.filter(F.col("__rank") != 1).groupBy(*keys, F.col("__q").alias("__seq"))
+              .agg(F.max(F.when(F.col("__rank") == 2, F.col("__c"))).alias("__a_le"),
+                   F.max(F.when(F.col("__rank") == 0, F.col("__c"))).alias("__b_lt")))
 
     totals = r.groupBy(*keys).agg(F.max("__hi").alias("__tin"), F.max("__seq").alias("__nr"))
-    lo_pts = pts.select(*keys, F.col("__p").alias("__lo"), F.col("__le").alias("__a_le"))
-    hi_pts = pts.select(*keys, F.col("__p").alias("__hi"), F.col("__lt").alias("__b_lt"))
-    o = (o.join(lo_pts, [*keys, "__lo"], "left").join(hi_pts, [*keys, "__hi"], "left")
+    o = (o.join(counts, [*keys, "__seq"], "left")
          .join(totals, list(keys), "left")
          .withColumns({"__tin": F.coalesce("__tin", F.lit(0).cast("long")),
                        "__nr": F.coalesce("__nr", F.lit(0).cast("long")),
