@@ -250,3 +250,27 @@ SELECT vendor_id, vendor_name, location_id,
        count(*) AS lines, CAST(sum(qty_ordered - coalesce(qty_received, 0)) AS DECIMAL(30,4)) AS open_qty,
        CAST(sum((qty_ordered - coalesce(qty_received, 0)) * unit_price) AS DECIMAL(38,8)) AS open_value
 FROM b GROUP BY 1, 2, 3, 4"""
+
+
+def vendor_lead_time(po_line: DataFrame, accuracy: int = 10000) -> DataFrame:
+    """Days from order to receipt per vendor and order month: line count, mean,
+    and approximate median and 90th percentile.
+
+    Each distinct received line counts once; lines received before they were
+    ordered are left out.  Percentiles come from mergeable sketches, so a
+    vendor with most of the lines is summarised map-side.
+    """
+    lines = (po_line.filter(F.col("received_date").isNotNull() & (F.col("received_date") >= F.col("order_date")))
+             .distinct())
+    days = F.datediff(F.col("received_date").cast("date"), F.col("order_date").cast("date"))
+    g = (lines.withColumn("__days", days)
+         .groupBy("vendor_id", "vendor_name", F.trunc(F.col("order_date").cast("date"), "month").alias("month"))
+         .agg(F.count("*").alias("lines"), F.avg("__days").alias("mean_days"),
+              F.percentile_approx("__days", 0.5, accuracy).alias("p50_days"),
+              F.percentile_approx("__days", 0.9, accuracy).alias("p90_days")))
+    return conform(g, "vendor_id bigint, vendor_name string, month date, lines bigint, mean_days double, "
+                      "p50_days int, p90_days int")
+
+
+def run_vendor_lead_time(spark: SparkSession, root: str) -> DataFrame:
+    return vendor_lead_time(Tables(spark, root).po_line)

@@ -177,3 +177,22 @@ def test_branch_stock_ignores_an_older_file_landing_late(spark):
     out = feeds.branch_stock_stream(spark, landing, f"{base}/target", f"{base}/ckpt", null_value="\\N")
     assert sorted((r.branch_code, r.item, r.file_name) for r in out.collect()) == [
         ("002", "B", "new.csv"), ("004", "C", "old.csv")]
+
+
+def test_vendor_lead_time_percentiles_rank_error(spark, root):
+    from erpflow.plans import purchasing
+
+    got = purchasing.run_vendor_lead_time(spark, root).collect()
+    sql = """
+    SELECT vendor_id, vendor_name, CAST(date_trunc('month', order_date) AS DATE),
+           list(date_diff('day', CAST(order_date AS DATE), CAST(received_date AS DATE)) ORDER BY 1)
+    FROM (SELECT DISTINCT * FROM po_line WHERE received_date IS NOT NULL AND received_date >= order_date) l
+    GROUP BY 1, 2, 3"""
+    exact = {(r[0], r[1], r[2]): sorted(r[3]) for r in duck(root).execute(sql).fetchall()}
+    assert len(got) == len(exact)
+    for r in got:
+        days = exact[(r.vendor_id, r.vendor_name, r.month)]
+        assert r.lines == len(days) and abs(r.mean_days - sum(days) / len(days)) < 1e-9
+        for p, est in ((0.5, r.p50_days), (0.9, r.p90_days)):
+            lo, hi = bisect.bisect_left(days, est), bisect.bisect_right(days, est)
+            assert lo - 1 - 0.01 * len(days) <= p * len(days) <= hi + 0.01 * len(days) + 1
