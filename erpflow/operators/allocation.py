@@ -6,12 +6,12 @@ cumulative axis; a receipt and an issue match for the length of the overlap
 of their intervals.  This equals pairing quantities unit by unit down both
 queues until either runs out.
 
-The overlaps are found without comparing all pairs.  For an issue with
-interval ``(lo, hi]`` the receipts it touches are numbers ``a .. b`` where
-``a = 1 + #{receipts with hi_r <= lo}`` and ``b = 1 + #{receipts with hi_r < hi}``.
-Those counts come from one running count of receipt ends over a stream that
-also carries each issue's start and end.  Each issue then explodes into exactly the receipts it overlaps
-(together at most #receipts + #issues rows) and equi-joins them by number.
+The overlaps are found without comparing or enumerating pairs.  A matching
+pair ends at one boundary point, the smaller of the two ends, and no other
+end lies inside the overlap.  At each distinct end point ``p`` the owning
+receipt and issue are number ``1 + #{ends before p}`` on their side, so one
+running count of each side's ends over the merged end points yields every
+pair exactly once (at most #receipts + #issues rows), joined back by number.
 
 Quantities are carried as exact integers of 1/10000 units.  The numbered
 queues are used by several later steps, so they are written once under the
@@ -74,46 +74,36 @@ def allocate_quantities(moves: DataFrame, keys: Sequence[str], order: Sequence[s
     r = queues.filter(F.col("__side") == 1).drop("__side")
     o = queues.filter(F.col("__side") == -1).drop("__side")
 
-    # One ordered stream per group: receipt ends, and each issue's start and
-    # end as queries.  At equal positions an end query sorts before the
-    # receipt end and a start query after it, so one running count of receipt
-    # ends gives #{hi_r < hi} at the end and #{hi_r <= lo} at the start.
-    ends = r.select(*keys, F.col("__hi").alias("__p"), F.lit(1).alias("__rank"), F.lit(None).cast("int")
-                    .alias("__q"), F.lit(1).alias("__r"))
-    q_hi = o.select(*keys, F.col("__hi").alias("__p"), F.lit(0).alias("__rank"), F.col("__seq").alias("__q"),
-                    F.lit(0).alias("__r"))
-    q_lo = o.select(*keys, F.col("__lo").alias("__p"), F.lit(2).alias("__rank"), F.col("__seq").alias("__q"),
-                    F.lit(0).alias("__r"))
-    stream = running_total(ends.unionByName(q_hi).unionByName(q_lo), keys,
-                           [F.col("__p").asc(), F.col("__rank").asc(), F.col("__q").asc()], {"__c": F.col("__r")},
-                           split=F.floor(F.col("__p") / F.lit(POINT_CHUNK)), null_safe=null_safe)
-    counts = (stream.filter(F.col("__rank") != 1).groupBy(*keys, F.col("__q").alias("__seq"))
-              .agg(F.max(F.when(F.col("__rank") == 2, F.col("__c"))).alias("__a_le"),
-                   F.max(F.when(F.col("__rank") == 0, F.col("__c"))).alias("__b_lt")))
-
-    totals = r.groupBy(*keys).agg(F.max("__hi").alias("__tin"), F.max("__seq").alias("__nr"))
-    o = (o.join(counts, [*keys, "__seq"], "left")
-         .join(totals, list(keys), "left")
-         .withColumns({"__tin": F.coalesce("__tin", F.lit(0).cast("long")),
-                       "__nr": F.coalesce("__nr", F.lit(0).cast("long")),
-                       "__a": F.col("__a_le") + 1,
-                       "__b": F.col("__b_lt") + 1}))
+    # Every matching pair ends at one boundary point: the smaller of the two
+    # ends.  At each distinct end point p the receipt and the issue owning the
+    # stretch just below p are number 1 + (ends before p) on their side, and
+    # no other end lies inside their overlap.  So one running count of each
+    # side's ends gives every pair once, with no pairs enumerated.
+    ends = (r.select(*keys, F.col("__hi").alias("__p"), F.lit(1).alias("__isr"), F.lit(0).alias("__iso"))
+            .unionByName(o.select(*keys, F.col("__hi").alias("__p"), F.lit(0).alias("__isr"), F.lit(1).alias("__iso")))
+            .groupBy(*keys, "__p").agg(F.max("__isr").alias("__isr"), F.max("__iso").alias("__iso")))
+    pts = running_total(ends, keys, [F.col("__p").asc()], {"__cr": F.col("__isr"), "__co": F.col("__iso")},
+                        split=F.floor(F.col("__p") / F.lit(POINT_CHUNK)), null_safe=null_safe)
+    pts = pts.select(*keys, "__p", (F.col("__cr") - F.col("__isr") + 1).alias("__i"),
+                     (F.col("__co") - F.col("__iso") + 1).alias("__j"))
+
+    r_cols = [c for c in r.columns if c not in keys]
+    o_cols = [c for c in o.columns if c not in keys]
+    rr = r.select(*keys, F.col("__seq").alias("__i"), *[F.col(c).alias(f"r_{c}") for c in r_cols])
+    oo = o.select(*keys, F.col("__seq").alias("__j"), *[F.col(c).alias(f"o_{c}") for c in o_cols])
+    m = pts.join(rr, [*keys, "__i"], "inner").join(oo, [*keys, "__j"], "inner")
+    m = (m.withColumn("__ov", F.col("__p") - F.greatest("r___lo", "o___lo")).filter(F.col("__ov") > 0)
+         .withColumn("matched", to_quantity(F.col("__ov"))))
+
+    # What no receipt covers: the part of each issue beyond the group's total received.
+    totals = r.groupBy(*keys).agg(F.max("__hi").alias("__tin"))
+    o = o.join(totals, list(keys), "left").withColumn("__tin", F.coalesce("__tin", F.lit(0).cast("long")))
     o = o.withColumns({
         "__rem": F.when(F.col("__hi") > F.col("__tin"),
                         F.col("__hi") - F.greatest(F.col("__lo"), F.col("__tin"))).otherwise(F.lit(0)),
         "whole": F.col("__lo") >= F.col("__tin"),
     })
     o = o.withColumn("unmatched", to_quantity(F.col("__rem")))
-
-    cand = (o.filter(F.col("__a") <= F.col("__nr"))
-            .withColumn("__i", F.explode(F.sequence(F.col("__a"), F.least(F.col("__b"), F.col("__nr"))))))
-    o_cols = [c for c in cand.columns if c not in keys and c != "__i"]
-    cand = cand.select(*keys, "__i", *[F.col(c).alias(f"o_{c}") for c in o_cols])
-    r_cols = [c for c in r.columns if c not in keys]
-    rr = r.select(*keys, F.col("__seq").alias("__i"), *[F.col(c).alias(f"r_{c}") for c in r_cols])
-    m = cand.join(rr, [*keys, "__i"], "inner")
-    overlap = F.least("r___hi", "o___hi") - F.greatest("r___lo", "o___lo")
-    m = m.withColumn("__ov", overlap).filter(F.col("__ov") > 0).withColumn("matched", to_quantity(F.col("__ov")))
     return r, m, o
 
 
