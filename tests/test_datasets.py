@@ -124,17 +124,17 @@ def test_purchase_buyer_without_domain_is_null(spark):
 
 
 def test_snapshot_b_allocation_and_vendor(spark):
-    ws = spark.createDataFrame([("001", "01", "P1", "EA", Decimal(2), "10", "", "", "V9")],
+    ws = spark.createDataFrame([("001", "01", "PRD-1", "EA", Decimal(2), "10", "", "", "V9")],
                                "CO_NUM string, WHSE_NUM string, PROD_NUM string, PHY_UOM_CNT string, "
                                "AVG_COST decimal(19,4), ONHAND string, FST_ACQ_VNM_PY string, "
                                "FST_ACQ_VNM_CY string, FST_ACQ_VNUM string")
-    product = spark.createDataFrame([("001", "P1", "L1", "Pump", None)],
+    product = spark.createDataFrame([("001", "PRD-1", "L1", "Pump", None)],
                                     "CO_NUM string, PROD_NUM string, PLINE_NUM string, PROD_DESC1 string, PROD_DESC2 string")
     cat = spark.createDataFrame([("001", "L1", "Pumps")], "CO_NUM string, PLINE_NUM string, PLINE_DESC string")
     wh = spark.createDataFrame([("001-x", "01", "Main")], "ID string, WHSE_NUM string, WHSE_DESC string")
-    committed = spark.createDataFrame([("001", "01", "P1", "3", None)],
+    committed = spark.createDataFrame([("001", "01", "PRD-1", "3", None)],
                                       "CO_NUM string, WHSE_NUM string, PROD_NUM string, QPSO_TOT string, QPST_TOT string")
-    vp = spark.createDataFrame([("001", "V9", "01", "P1", "VP-1")],
+    vp = spark.createDataFrame([("001", "V9", "01", "PRD-1", "VP-1")],
                                "CO_NUM string, VEND_NUM string, WHSE_NUM string, PROD_NUM string, VPROD_NUM string")
     row = inventory_snapshot_b(ws, product, cat, wh, committed, vp, as_of="2021-09-15").first()
     assert (row.qty_allocated, row.qty_available, row.supplier_part_no, row.item_desc, row.location_name) == \
@@ -184,7 +184,7 @@ def test_history_rebuild_unions_shards(spark):
 
 
 def test_purchase_lines_b_fallbacks(spark):
-    line = spark.createDataFrame([("001-9!1", "1", "P1", "VP", "EA", None, None, Decimal(2), Decimal(4), "01", "0000-00-00")],
+    line = spark.createDataFrame([("001-9!1", "1", "PRD-1", "VP", "EA", None, None, Decimal(2), Decimal(4), "01", "0000-00-00")],
                                  "ID string, SEQ_NUM string, PROD_NUM string, VPROD_NUM string, UN_MEAS string, "
                                  "ORD_QTY decimal(19,4), REC_QTY decimal(19,4), GRS_COST decimal(19,4), "
                                  "EXT_AMT decimal(19,4), WHSE_NUM string, DEL_DATE string")

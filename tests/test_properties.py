@@ -31,7 +31,7 @@ def test_replace_by_key_is_idempotent(spark, target, batch):
     assert all(r.k not in batch_keys or (r.k, r.v) in batch for r in once.collect())
 
 
-lines = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["S1", "S2"]), st.integers(1, 6),
+lines = st.lists(st.tuples(st.sampled_from(["A", "B"]), st.sampled_from(["SKU-1", "SKU-2"]), st.integers(1, 6),
                            st.integers(1, 28), st.integers(-50, 500)), min_size=1, max_size=25)
 
 
