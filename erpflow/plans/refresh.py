@@ -24,7 +24,7 @@ from erpflow.plans.invoices import invoices_by_management, invoices_merged, one_
 from erpflow.plans.purchasing import PURCHASE_COLUMNS, purchase_lines_a, purchases_merged
 from erpflow.plans.sales import B_SALES_COLUMNS, sales_lines_a, sales_lines_b, sales_merged
 from erpflow.session import job_folder
-from erpflow.sources.io import VersionedTable, publish
+from erpflow.sources.io import VersionedTable, publish, run_together
 from erpflow.sources.schemas import TABLE_SCHEMAS
 from erpflow.sources.tables import Tables
 
@@ -66,8 +66,9 @@ def refresh_invoices(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF
     b_hist = VersionedTable(spark, f"{base}/history/invoice_headers_b")
     a_batch = _a_dated(tables.invoice_line, start, as_of)
     b_batch = one_header_per_id(_b_dated(tables.b_order_hdr, start, as_of))
-    a_hist.write(replace_by_key(a_hist.read(TABLE_SCHEMAS["invoice_line"]), a_batch, ["invoice_no"]))
-    b_hist.write(replace_by_key(b_hist.read(TABLE_SCHEMAS["b_order_hdr"]), b_batch, ["ID"]))
+    a_new = replace_by_key(a_hist.read(TABLE_SCHEMAS["invoice_line"]), a_batch, ["invoice_no"])
+    b_new = replace_by_key(b_hist.read(TABLE_SCHEMAS["b_order_hdr"]), b_batch, ["ID"])
+    run_together(lambda: a_hist.write(a_new), lambda: b_hist.write(b_new))
     merged = _publish_pair(invoices_merged(a_hist.read(), b_hist.read(), excluded_customer), base, "invoices")
     return _publish_pair(invoices_by_management(merged, tables.locations), base, "invoices_by_management")
 
@@ -75,10 +76,11 @@ def refresh_invoices(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF
 def first_invoice_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60) -> None:
     """Initial histories: every row dated before the first window."""
     start = window_start(as_of, lookback_days)
-    VersionedTable(spark, f"{base}/history/invoice_lines_a").write(
-        tables.invoice_line.filter(F.col("invoice_date") < as_timestamp(start)))
-    VersionedTable(spark, f"{base}/history/invoice_headers_b").write(
-        tables.b_order_hdr.filter(repair_dates("INV_DATE") < as_date(start)))
+    run_together(
+        lambda: VersionedTable(spark, f"{base}/history/invoice_lines_a").write(
+            tables.invoice_line.filter(F.col("invoice_date") < as_timestamp(start))),
+        lambda: VersionedTable(spark, f"{base}/history/invoice_headers_b").write(
+            tables.b_order_hdr.filter(repair_dates("INV_DATE") < as_date(start))))
 
 
 # ------------------------------------------------------------- sales
@@ -90,9 +92,9 @@ def refresh_sales(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, l
     b_hist = VersionedTable(spark, f"{base}/history/sales_b")
     a_batch = sales_lines_a(tables.invoice_line, tables.oe_line, tables.locations, as_of, lookback_days)
     b_batch = sales_lines_b(tables.b_order_line, tables.b_order_hdr, str(as_of)[:10], lookback_days, company)
-    a_hist.write(replace_by_key(a_hist.read(SALES_COLUMNS), a_batch, ["invoice_no"], skip_loaded_null_keys=True))
-    b_hist.write(replace_by_key(b_hist.read(B_SALES_COLUMNS), b_batch, ["invoice_no"],
-                                skip_loaded_null_keys=True))
+    a_new = replace_by_key(a_hist.read(SALES_COLUMNS), a_batch, ["invoice_no"], skip_loaded_null_keys=True)
+    b_new = replace_by_key(b_hist.read(B_SALES_COLUMNS), b_batch, ["invoice_no"], skip_loaded_null_keys=True)
+    run_together(lambda: a_hist.write(a_new), lambda: b_hist.write(b_new))
     # Each history holds distinct lines (batches replace whole invoices and an
     # already stored NULL-invoice line is not added twice), and the sources
     # differ in company, so the union needs no distinct.
@@ -105,8 +107,9 @@ def first_sales_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF
     start = window_start(as_of, lookback_days)
     a = sales_lines_a(tables.invoice_line, tables.oe_line, tables.locations, as_of=None, lookback_days=None)
     b = sales_lines_b(tables.b_order_line, tables.b_order_hdr, as_of=None, lookback_days=None, company=company)
-    VersionedTable(spark, f"{base}/history/sales_a").write(a.filter(F.col("invoice_date") < as_timestamp(start)))
-    VersionedTable(spark, f"{base}/history/sales_b").write(b.filter(F.col("invoice_date") < as_timestamp(start)))
+    run_together(
+        lambda: VersionedTable(spark, f"{base}/history/sales_a").write(a.filter(F.col("invoice_date") < as_timestamp(start))),
+        lambda: VersionedTable(spark, f"{base}/history/sales_b").write(b.filter(F.col("invoice_date") < as_timestamp(start))))
 
 
 # ------------------------------------------------------------- purchases

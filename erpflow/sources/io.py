@@ -10,12 +10,28 @@ only the partitions a batch touches, using dynamic partition overwrite.
 from __future__ import annotations
 
 import re
+from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
+def run_together(*jobs: Callable[[], object]) -> list:
+    """Run independent Spark actions at the same time (one thread each).
+
+    Spark schedules jobs from several threads concurrently, so small writes
+    that do not depend on each other share the cluster instead of queueing.
+    Errors are raised after all jobs have finished.
+    """
+    if len(jobs) == 1:
+        return [jobs[0]()]
+    with ThreadPoolExecutor(max_workers=len(jobs)) as pool:
+        futures = [pool.submit(job) for job in jobs]
+        return [f.result() for f in futures]
+
+
 # ---------------------------------------------------------------- JDBC
 def jdbc_scan(spark: SparkSession, options: dict[str, str], query: str | None = None,
               table: str | None = None, partition_column: str | None = None,
@@ -107,8 +123,8 @@ def publish(df: DataFrame, targets: list[str]) -> DataFrame:
     first, *rest = [VersionedTable(spark, t) for t in targets]
     first.write(df)
     written = first.read()
-    for target in rest:
-        target.write(written)
+    if rest:
+        run_together(*[lambda t=t: t.write(written) for t in rest])
     return first.read()
 
 
