@@ -1,5 +1,6 @@
 """Every dataset against its DuckDB reference SQL, on sf0.01 and on the odd
-copy of the tables (NULLs, repeated rows, repeated keys)."""
+copy of the tables (NULLs, repeated rows, repeated keys); every plan stays free
+of Python UDFs, cartesian products and nested-loop joins."""
 
 from __future__ import annotations
 
@@ -31,3 +32,6 @@ def test_matches_reference_sql(spark, mod, name, where, root, odd_root):
     data = root if where == "sf0.01" else odd_root
     df = getattr(mod, "run_" + name)(spark, data)
     assert_matches_sql(df, data, getattr(mod, name.upper() + "_SQL"), ordered=name in ORDERED)
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    for slow in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"):
+        assert slow not in plan, slow
