@@ -9,12 +9,12 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpflow.functions.columns import key_prefix, normalize_id, substring_field
+from erpflow.functions.columns import key_prefix, substring_field
 from erpflow.functions.dates import (as_timestamp, at_midnight, date_is_invalid,
                                      date_lookback, lookback, month_start, repair_dates, strict_date)
 from erpflow.operators.incremental import (batch_landed, delete_where, key_retention, purge_impact,
                                            replace_by_key)
-from erpflow.operators.joins import small_side
+from erpflow.operators.joins import normalized_key_join, small_side
 from erpflow.operators.reshape import conform
 from erpflow.plans.common import (AS_OF, AS_OF_DATE, EXCLUDED_CUSTOMER, EXCLUDED_CUSTOMERS,
                                   EXCLUDED_WAREHOUSES, GL_ACCOUNT, INVOICE_COLUMNS, PURGE_CUTOFF,
@@ -128,11 +128,9 @@ def invoices_by_management(invoices: DataFrame, locations: DataFrame) -> DataFra
     Branch IDs match with leading zeros stripped ('000' strips to ''), branch
     names exactly; several matching locations repeat the invoice.
     """
-    loc = locations.select(normalize_id("default_branch_id").alias("__bid"),
-                           F.col("branch_description").alias("__bname"),
+    loc = locations.select(F.col("default_branch_id").alias("__bid"), F.col("branch_description").alias("__bname"),
                            "region", "director", "manager", "state", "time_zone")
-    joined = invoices.join(small_side(loc), (normalize_id(invoices["branch_id"]) == F.col("__bid"))
-                           & (invoices["branch"] == F.col("__bname")), "left")
+    joined = normalized_key_join(invoices, small_side(loc), "branch_id", "__bid", extra=[("branch", "__bname")])
     return conform(joined, MANAGEMENT_COLUMNS)
 
 

@@ -73,3 +73,13 @@ def test_text_helpers(spark):
     assert one(spark, lambda c: decode_labels(c, {"Y": "FRONT COUNTER"}), "Y") == "FRONT COUNTER"
     assert one(spark, lambda c: decode_labels(c, {"Y": "FRONT COUNTER"}), "Q") is None
     assert one(spark, lambda c: decode_labels(c, {"Y": "FRONT COUNTER"}, keep_code=True), "Q") == "Q"
+
+
+def test_shift_date_and_month_label(spark):
+    from erpflow.functions.dates import month_label, shift_date
+
+    row = spark.range(1).select(shift_date("2021-03-31 10:00:00", -1, "month").alias("m"),
+                                shift_date("2021-03-01 10:00:00", -30, "day").alias("d"),
+                                month_label(F.lit("2021-01-15").cast("date")).alias("label")).first()
+    assert str(row.m) == "2021-02-28 10:00:00" and str(row.d) == "2021-01-30 10:00:00"
+    assert row.label == "January2021"
