@@ -26,7 +26,7 @@ def _norm(v):
     if isinstance(v, bool):
         return str(v)
     if isinstance(v, decimal.Decimal):
-        return format(v.normalize(), "f") if v == v.to_integral() or True else str(v)
+        return format(v.normalize(), "f")
     if isinstance(v, float):
         if v != v:
             return "NaN"
