@@ -4,6 +4,8 @@ layers, inter-location transfers and their lanes, and the monthly job."""
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -171,18 +173,31 @@ def monthly_received(po_line: DataFrame, inv_mast: DataFrame) -> DataFrame:
 
 
 def inventory_position(snapshot: DataFrame, sales_a: DataFrame, po_line: DataFrame,
-                       inv_mast: DataFrame) -> DataFrame:
+                       inv_mast: DataFrame, months: tuple[str, str] | None = None) -> DataFrame:
     """Snapshot rows with that month's quantity sold and received (0 if none).
 
     Both totals are aggregated before joining, and the snapshot drives: an
-    item that sold without a snapshot row is absent.
+    item that sold without a snapshot row is absent.  When the snapshot
+    covers known months, ``months=(first day, first day after)`` limits the
+    sales and receipts read to them; the range reaches the Parquet scans.
     """
+    if months is not None:
+        lo, hi = (F.lit(f"{m} 00:00:00").cast("timestamp_ntz") for m in months)
+        sales_a = sales_a.filter((F.col("invoice_date") >= lo) & (F.col("invoice_date") < hi))
+        po_line = po_line.filter((F.col("received_date") >= lo) & (F.col("received_date") < hi))
     out = period_join(snapshot, monthly_sold(sales_a), ["location_id", "item_id"], "trans_date", "qty_sold")
     out = period_join(out, monthly_received(po_line, inv_mast), ["location_id", "item_id"], "trans_date",
                       "qty_received")
     return conform(out, POSITION_COLUMNS)
 
 
+def month_window(as_of) -> tuple[str, str]:
+    """First day of ``as_of``'s month and of the next month, as text."""
+    d = dt.date.fromisoformat(str(as_of)[:10]).replace(day=1)
+    nxt = (d.replace(day=28) + dt.timedelta(days=4)).replace(day=1)
+    return d.isoformat(), nxt.isoformat()
+
+
 def inventory_transfers(transfer_hdr: DataFrame, transfer_line: DataFrame, locations: DataFrame,
                         inv_mast: DataFrame, start="2020-01-01") -> DataFrame:
     """Transfer lines from ``start`` with both location names and the item's
@@ -252,7 +267,8 @@ def run_inventory_value_by_location(spark: SparkSession, root: str) -> DataFrame
 def run_inventory_position(spark: SparkSession, root: str) -> DataFrame:
     t = Tables(spark, root)
     sales_a = sales_lines_a(t.invoice_line, t.oe_line, t.locations, as_of=None, lookback_days=None)
-    return inventory_position(snapshot_at(spark, root), sales_a, t.po_line, t.inv_mast)
+    return inventory_position(snapshot_at(spark, root), sales_a, t.po_line, t.inv_mast,
+                              months=month_window(INVENTORY_AS_OF))
 
 
 def run_inventory_refresh(spark: SparkSession, root: str) -> DataFrame:
