@@ -8,7 +8,8 @@
   touched partitions are rewritten; a later-arrived file never loses to an
   earlier one, so micro-batch boundaries do not change the result.
 * ``pick_ship_stream``: running picked and shipped quantities per order line
-  as audit rows arrive; repeated rows count once across restarts.
+  as audit rows arrive; repeated rows count once across restarts, and each
+  micro-batch rewrites only the hash buckets of the order lines it changed.
 
 All jobs run with a checkpoint, so a restart neither loses nor repeats input,
 and their per-batch writes are idempotent when a batch is replayed.
@@ -167,28 +168,60 @@ def run_audit_pick_ship_stream(spark: SparkSession, root: str) -> DataFrame:
     return pick_ship_stream(spark, f"{root.rstrip('/')}/[a]udit_trail.parquet", f"{base}/results", f"{base}/checkpoint")
 
 
+def _bucket(buckets: int):
+    return F.pmod(F.xxhash64("order_no"), F.lit(buckets)).cast("int")
+
+
+def upsert_line_totals(batch: DataFrame, results: str, batch_id: int, buckets: int = 64) -> None:
+    """Replace the totals of the order lines in ``batch`` inside the results table.
+
+    Results are partitioned by a hash bucket of the order number; only the
+    buckets the batch touches are read and rewritten.  The merged rows are
+    staged per batch first (a plan may not overwrite what it reads), then
+    moved in with dynamic partition overwrite, so a replayed batch ends in
+    the same state.
+    """
+    spark = batch.sparkSession
+    cols = [c.split(" ")[0] for c in PICK_SHIP_COLUMNS.split(", ")]
+    new = batch.select(*cols).withColumn("bucket", _bucket(buckets))
+    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
+    if not touched:
+        return
+    if path_exists(spark, results):
+        current = (spark.read.schema(PICK_SHIP_COLUMNS + ", bucket int").parquet(results)
+                   .filter(F.col("bucket").isin(touched)))
+    else:
+        current = spark.createDataFrame([], PICK_SHIP_COLUMNS + ", bucket int")
+    merged = replace_by_key(current, new, ["order_no", "line_no"], null_safe=True)
+    staged = f"{results.rstrip('/')}_staged/batch={batch_id:09d}"
+    merged.write.mode("overwrite").parquet(staged)
+    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("bucket").parquet(results))
+
+
+def read_line_totals(spark: SparkSession, results: str) -> DataFrame:
+    if not path_exists(spark, results):
+        return spark.createDataFrame([], PICK_SHIP_COLUMNS)
+    cols = [c.split(" ")[0] for c in PICK_SHIP_COLUMNS.split(", ")]
+    return spark.read.schema(PICK_SHIP_COLUMNS + ", bucket int").parquet(results).select(*cols)
+
+
 def pick_ship_stream(spark: SparkSession, source: str, results: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None) -> DataFrame:
+                     max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
     """Stream audit files from ``source`` (a folder or glob) into a results table.
 
-    Each micro-batch carries the order lines whose totals changed; they
-    replace their rows in the results table, stored as one version per batch.
+    Each micro-batch carries the order lines whose totals changed (update
+    mode); they replace their rows in the results table bucket by bucket.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS["audit_trail"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = pick_ship_totals(pick_ship_events(reader.parquet(source)))
-    table = VersionedTable(spark, results)
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        current = table.read(PICK_SHIP_COLUMNS)
-        merged = replace_by_key(current, batch.select(*current.columns), ["order_no", "line_no"], null_safe=True)
-        table.write(merged, version=batch_id + 1)
-
     query = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True).foreachBatch(upsert).start())
+             .trigger(availableNow=True)
+             .foreachBatch(lambda df, batch_id: upsert_line_totals(df, results, batch_id, buckets)).start())
     query.awaitTermination()
-    return table.read(PICK_SHIP_COLUMNS)
+    return read_line_totals(spark, results)
 
 
 AUDIT_PICK_SHIP_STREAM_SQL = """
