@@ -197,6 +197,15 @@ class VersionedTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
+    def superseded(self, keep: int = 2) -> list[str]:
+        """Folders of committed versions older than the newest ``keep``.
+
+        Versions are never deleted here; a retention job can remove these
+        once no reader still uses them.
+        """
+        return [self._folder(v) for v in self._committed()[:-keep or None]] if keep else \
+            [self._folder(v) for v in self._committed()]
+
     def _folder(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
 

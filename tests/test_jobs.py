@@ -196,3 +196,13 @@ def test_vendor_lead_time_percentiles_rank_error(spark, root):
         for p, est in ((0.5, r.p50_days), (0.9, r.p90_days)):
             lo, hi = bisect.bisect_left(days, est), bisect.bisect_right(days, est)
             assert lo - 1 - 0.01 * len(days) <= p * len(days) <= hi + 0.01 * len(days) + 1
+
+
+def test_superseded_versions_are_listed_not_deleted(spark):
+    t = VersionedTable(spark, os.path.join(scratch(), "t"))
+    for i in range(4):
+        t.write(spark.createDataFrame([(i,)], "k int"))
+    old = t.superseded(keep=2)
+    assert [p.rsplit("/", 1)[-1] for p in old] == ["v=000000", "v=000001"]
+    assert all(os.path.exists(p.replace("file:", "")) for p in old)
+    assert [r.k for r in t.read().collect()] == [3]
