@@ -203,8 +203,9 @@ class VersionedTable:
         Versions are never deleted here; a retention job can remove these
         once no reader still uses them.
         """
-        return [self._folder(v) for v in self._committed()[:-keep or None]] if keep else \
-            [self._folder(v) for v in self._committed()]
+        versions = self._committed()
+        old = versions[:-keep] if keep > 0 else versions
+        return [self._folder(v) for v in old]
 
     def _folder(self, version: int) -> str:
         return f"{self.path}/v={version:06d}"
