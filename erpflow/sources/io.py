@@ -73,9 +73,11 @@ def csv_report(df: DataFrame, path: str) -> str:
     """Write ``df`` as one CSV part file with a header and return the file's path.
 
     Upstream stages keep their parallelism; only the final write is one task,
-    so this is for reports, not for fact tables.
+    so this is for reports, not for fact tables.  Blanks inside values are
+    written as they are (item codes can end in a blank).
     """
-    df.repartition(1).write.mode("overwrite").option("header", True).csv(path)
+    (df.repartition(1).write.mode("overwrite").option("header", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
     spark = df.sparkSession
     files = [p for p in list_files(spark, path) if p.rsplit("/", 1)[-1].startswith("part-")]
     return files[0] if files else path

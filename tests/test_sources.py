@@ -29,6 +29,12 @@ def test_csv_report_is_one_file_with_a_header(spark):
     assert csv_scan(spark, path).count() == 100
 
 
+def test_csv_report_keeps_blanks_in_values(spark):
+    path = os.path.join(scratch(), "report")
+    csv_report(spark.createDataFrame([("SKU ", " x")], "item string, unit string"), path)
+    assert [tuple(r) for r in csv_scan(spark, path).collect()] == [("SKU ", " x")]
+
+
 def test_truncate_reload_keeps_the_stored_schema(spark):
     path = os.path.join(scratch(), "ledger")
     spark.createDataFrame([(1, "a")], "id bigint, tag string").write.parquet(path)
