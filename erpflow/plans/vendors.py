@@ -6,7 +6,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from erpflow.functions.columns import any_nonzero
@@ -14,7 +14,6 @@ from erpflow.functions.rules import fill_by_lookup, fill_by_prefix_rules
 from erpflow.operators.reshape import conform
 from erpflow.plans.common import PIVOT_MONTHS
 from erpflow.plans.sales import pivot_columns
-from erpflow.sources.io import materialize
 
 
 def sku_report_columns(months: Sequence[str] = PIVOT_MONTHS) -> str:
@@ -44,13 +43,15 @@ def sku_vendor_sales(sales: DataFrame, primary_vendor: DataFrame, rules: DataFra
     per_sku = sales.groupBy("company", "prod_num").agg(*cells, F.min("prod_desc").alias("__desc"),
                                                        F.min("prod_group").alias("__group"))
     names = [f"sales_{m}" for m in months] + [f"units_{m}" for m in months]
-    desc = per_sku.groupBy("prod_num").agg(F.min("__desc").alias("prod_desc"), F.min("__group").alias("prod_group"))
-    rows = per_sku.filter(any_nonzero(names)).drop("__desc", "__group")
+    # At most one row per company for each SKU, so this window is small.
+    per_prod = Window.partitionBy("prod_num")
+    rows = (per_sku.withColumns({"prod_desc": F.min("__desc").over(per_prod),
+                                 "prod_group": F.min("__group").over(per_prod)})
+            .filter(any_nonzero(names)).drop("__desc", "__group"))
     pv = primary_vendor.select("company", "prod_num", "vendor_id", "vendor_name")
-    # The rules read the SKU rows twice (their keys, then the join back), so the
-    # SKU-grain table is stored once instead of recomputing the sales lineage.
-    j = materialize(rows.join(desc, "prod_num", "left").join(pv, ["company", "prod_num"], "left"), "sku_rows")
-    j = fill_by_prefix_rules(j, rules)
+    # Rows are unique per company and SKU, so the rules apply in one pass.
+    j = rows.join(pv, ["company", "prod_num"], "left")
+    j = fill_by_prefix_rules(j, rules, row_key=["company", "prod_num"])
     j = fill_by_lookup(j, lookup)
     return conform(j, sku_report_columns(months))
 

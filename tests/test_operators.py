@@ -206,3 +206,16 @@ def test_allocation_splits_a_hot_group_correctly(spark):
     received = sum(q for *_, q in rows if q > 0)
     issued = -sum(q for *_, q in rows if q < 0)
     assert per["m"] == min(received, issued)
+
+
+def test_prefix_rules_one_pass_matches_the_distinct_form(spark):
+    # Made-up rules and SKUs for the test.
+    rows = spark.createDataFrame([("A", "ABC1", None, 1), ("A", "ABX9", "Known", 2), ("B", "ABC1", None, 3),
+                                  ("A", "ZZZ", None, 4), ("B", "", None, 5)],
+                                 "company string, prod_num string, vendor_name string, n int")
+    rules = spark.createDataFrame([(1, "AB", None, "Ab Vendor", False), (2, "ABC", None, "Abc Vendor", False),
+                                   (3, "ABX", "A", "Forced", True), (0, "ABC", "B", "B Vendor", False)],
+                                  "priority long, prefix string, company string, vendor_name string, overwrite boolean")
+    one_pass = fill_by_prefix_rules(rows, rules, row_key=["company", "prod_num"])
+    assert one_pass.columns == rows.columns
+    assert bag(one_pass) == bag(fill_by_prefix_rules(rows, rules))
