@@ -219,3 +219,27 @@ def test_prefix_rules_one_pass_matches_the_distinct_form(spark):
     one_pass = fill_by_prefix_rules(rows, rules, row_key=["company", "prod_num"])
     assert one_pass.columns == rows.columns
     assert bag(one_pass) == bag(fill_by_prefix_rules(rows, rules))
+
+
+def test_hot_group_is_spread_over_tasks(spark):
+    # One group holds every row; its day chunks must not all land in one partition.
+    df = spark.range(4000).select(F.lit("hot").alias("g"), F.col("id"), (F.col("id") % 50).alias("day"),
+                                  F.lit(1).cast("long").alias("q"))
+    key = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        out = running_total(df, ["g"], [F.col("day").asc(), F.col("id").asc()], {"run": F.col("q")},
+                            seq="seq", split=F.col("day"), null_safe=False)
+        parts = out.select(F.spark_partition_id().alias("p")).distinct().count()
+        last = out.orderBy(F.col("seq").desc()).first()
+    finally:
+        spark.conf.set(key, before)
+    assert parts > 1
+    assert (last.seq, last.run) == (4000, 4000)
+
+
+def test_top_per_group_combines_before_the_shuffle(spark):
+    df = spark.range(1000).select((F.col("id") % 3).alias("g"), F.col("id").cast("decimal(10,0)").alias("s"))
+    plan = top_per_group(df, ["g"], [("s", True, True)], ["s"])._jdf.queryExecution().executedPlan().toString()
+    assert "partial_min" in plan and "Window" not in plan
