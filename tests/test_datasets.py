@@ -205,3 +205,15 @@ def test_vendor_feed_replaces_only_mentioned_vendors(spark):
     current = spark.createDataFrame([("V1", "1"), ("V1", "2"), ("V2", "3")], "vendor string, po string")
     feed = spark.createDataFrame([("V1", "9")], "vendor string, po string")
     assert sorted(tuple(r) for r in vendor_open_orders(current, feed).collect()) == [("V1", "9"), ("V2", "3")]
+
+
+def test_purchases_merged_stacks_both_sources(spark):
+    from erpflow.plans.purchasing import PURCHASE_COLUMNS, purchases_merged
+
+    a = spark.createDataFrame([("A", "A", 1, 1)], "company string, erp string, po_no long, line_no long")
+    b = spark.createDataFrame([("B", "B", 7, 2)], "company string, erp string, po_no long, line_no long")
+    fill = [c.split(" ")[0] for c in PURCHASE_COLUMNS.split(", ") if c.split(" ")[0] not in a.columns]
+    a = a.select("*", *[F.lit(None).alias(c) for c in fill])
+    b = b.select("*", *[F.lit(None).alias(c) for c in fill])
+    rows = sorted((r.company, r.po_no) for r in purchases_merged(a, b).collect())
+    assert rows == [("A", 1), ("B", 7)]
