@@ -185,10 +185,13 @@ class VersionedTable:
         self.path = path.rstrip("/")
 
     def _committed(self) -> list[int]:
+        # One listing call: the commit markers of all versions.
+        fs, jpath = _fs(self.spark, f"{self.path}/v=*/_SUCCESS")
+        statuses = fs.globStatus(jpath) or []
         out = []
-        for p in list_files(self.spark, self.path):
-            m = self._VERSION.search(p.rstrip("/"))
-            if m and path_exists(self.spark, f"{p.rstrip('/')}/_SUCCESS"):
+        for st in statuses:
+            m = self._VERSION.search(str(st.getPath().getParent().toString()).rstrip("/"))
+            if m:
                 out.append(int(m.group(1)))
         return sorted(out)
 
