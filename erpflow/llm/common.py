@@ -8,6 +8,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from erpflow.session import job_folder
 
@@ -28,6 +29,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(folder)
 
 
+LOWEST = -(1 << 63)
+ROW = ["row_id", "variant"]
+
+
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add the order of documents: the id (missing ones first), then a checksum of the text for repeated ids."""
+    return docs.withColumns({"row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)),
+                             "variant": F.coalesce(F.crc32("text"), F.lit(-1))})
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", budget: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``budget`` bytes of ``column`` (one row at least).
 

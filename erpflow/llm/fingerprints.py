@@ -20,12 +20,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import MIX_A, mixed, slices, texts
+from erpflow.llm.common import LOWEST, MIX_A, mixed, slices, texts
 from erpflow.sources.tables import read_table
 
 SHINGLE = 12
 FRACTION = 8  # one hash of so many is kept
-LOWEST = -(1 << 63)
 
 
 @lru_cache(maxsize=4)

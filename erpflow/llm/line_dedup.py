@@ -16,18 +16,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import stored
+from erpflow.llm.common import ROW, stored, with_row_key
 from erpflow.sources.tables import read_table
 
-LOWEST = -(1 << 63)
-ROW = ["row_id", "variant"]
-
-
-def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add the order of documents (id, then a checksum of the text for repeated ids)."""
-    return docs.withColumns({"row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)),
-                             "variant": F.coalesce(F.crc32("text"), F.lit(-1))})
-
 
 def lines_of(text: str) -> Column:
     return F.split(text, "\n", -1)

@@ -18,7 +18,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import stored
+from erpflow.llm.common import ROW, stored, with_row_key
 from erpflow.operators.scan import running_total
 from erpflow.sources.tables import read_table
 
@@ -69,15 +69,15 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block: int =
     turn; there must be few enough of them for a broadcast.  The mix has as many words as ``docs``; a source's target is at most
     ``most`` times its size.
 
-    Returns one row per document and slot that it fills: doc_id, source, size,
+    Returns one row per document and slot that it fills: its key (row_id, variant), doc_id, source, size,
     source_size, target, begin (where the document lies in its source's shuffled
     row of words), slot, words (taken by this slot).  Documents that no slot takes have one row
     with slot NULL and words 0, so have empty and missing texts.  Equal inputs
     give equal schedules.
     """
     spark = docs.sparkSession
-    rows = docs.select(F.col("doc_id").cast("long"), "source", word_count("text").alias("size"),
-                       F.xxhash64(F.lit(seed), "doc_id", "text").alias("shuffled"))
+    rows = with_row_key(docs.select(F.col("doc_id").cast("long"), "text", "source")).select(
+        *ROW, "doc_id", "source", word_count("text").alias("size"), F.xxhash64(F.lit(seed), *ROW).alias("shuffled"))
     per_source = sorted(rows.groupBy("source").agg(F.sum("size").alias("size")).collect(), key=lambda r: (r.source is None, r.source))
     goals = targets([r["size"] for r in per_source], [weights[i % len(weights)] for i in range(len(per_source))], most)
     table = spark.createDataFrame([(i, r.source, r["size"], g) for i, (r, g) in enumerate(zip(per_source, goals))],
@@ -86,7 +86,7 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block: int =
 
     # Where each document begins in its source's shuffled row of words; hash ranges split a large source.
     ranges = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    order = [F.col(c) for c in ("shuffled", "doc_id", "size")]
+    order = [F.col(c) for c in ("shuffled", *ROW)]
     laid = running_total(rows, ["source_no"], order, {"upto": F.col("size")}, 
                          split=F.floor(F.col("shuffled") / F.lit(2.0 ** 64 / ranges)), null_safe=False)
     laid = stored(laid.withColumn("begin", F.col("upto") - F.col("size")), "mixing-rows")
@@ -94,7 +94,7 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block: int =
     total = sum(goals)
     slots = math.ceil(total / block)
     if not slots:
-        return laid.select("doc_id", "source", "size", "source_size", "target", "begin", F.lit(None).cast("long").alias("slot"), F.lit(0).cast("long").alias("words"))
+        return laid.select(*ROW, "doc_id", "source", "size", "source_size", "target", "begin", F.lit(None).cast("long").alias("slot"), F.lit(0).cast("long").alias("words"))
     # The n-th slot of a source: slots are counted in chunks, so a large source has no single counter.
     assigned = running_total(slot_sources(spark, slots, goals), ["source_no"], [F.col("slot")], {"nth": F.lit(1)},
                              split=F.floor(F.col("slot") / max(1, slots // ranges)), null_safe=False)
@@ -118,11 +118,22 @@ def schedule(docs: DataFrame, weights: Sequence[float] = (1, 2, 3), block: int =
     high = F.least("upto", "hi", (F.col("cell") + 1) * block)
     filled = pieces.join(cells, ["source_no", "cell"], "left").withColumn("words", high - low)
     taken = F.col("slot").isNotNull() & (F.col("words") > 0)
-    columns = ["doc_id", "source", "size", "source_size", "target", "begin"]
+    columns = [*ROW, "doc_id", "source", "size", "source_size", "target", "begin"]
     return (filled.select(*columns, F.when(taken, F.col("slot")).alias("slot"), F.when(taken, F.col("words")).otherwise(0).cast("long").alias("words"))
             .unionByName(laid.where("size = 0").select(*columns, F.lit(None).cast("long").alias("slot"), F.lit(0).cast("long").alias("words"))))
 
 
+def mixed_documents(docs: DataFrame, **options) -> DataFrame:
+    """``docs`` as the mix has them: each row as often as its text is taken, rounded to whole texts.
+
+    All columns pass through.  Rows that the mix takes less than half of go.
+    """
+    taken = schedule(docs, **options).groupBy(*ROW).agg((F.sum("words") / F.max("size") / F.count_distinct("begin")).alias("share"))
+    packed = with_row_key(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), "doc_id", "text")).drop("doc_id", "text")
+    return (packed.join(taken.where("share >= 0.5").select(*ROW, F.round("share").cast("int").alias("copies")), ROW)
+            .select("d", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("d.*"))
+
+
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its size, its source's size and target, and the words that the mix takes from it."""
     mix = schedule(read_table(spark, root, "documents"))

@@ -158,6 +158,19 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
+    """``docs`` without the rows whose text scores ``threshold`` or more; all columns pass through."""
+    names = [f"c{i}" for i in range(len(docs.columns))]  # columns may differ in case only
+    at = docs.columns.index("text")
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, names[at]):
+            yield batch.filter(pa.array(lexicon.scores(lexicon.densities(texts(batch, names[at]))) < threshold))
+
+    plain = docs.toDF(*names)
+    return plain.mapInArrow(run, plain.schema).toDF(*docs.columns)
+
+
 def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     """Toxicity of every document; a quarter of the ids is held out from learning."""
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
