@@ -3,11 +3,12 @@
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpflow.session import job_folder
@@ -39,6 +40,21 @@ def with_row_key(docs: DataFrame) -> DataFrame:
                              "variant": F.coalesce(F.crc32("text"), F.lit(-1))})
 
 
+def possibly_in(ids: DataFrame, column: str, bits: int = 1 << 24) -> Callable[[Column], Column]:
+    """A test that is true for every value of ``ids[column]`` and false for most others.
+
+    It thins out a large side before a join.  The bitmap behind it has a fixed
+    size; with very many ids it lets more rows through, but never loses one.
+    """
+    bit = F.pmod(F.xxhash64(column), F.lit(bits))
+    words = ids.select(bit.alias("bit")).groupBy(F.floor(F.col("bit") / 64).alias("word")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(bit % 64 AS int))")).alias("set")).toArrow()
+    bitmap = np.zeros(bits // 64, np.int64)
+    bitmap[words["word"].to_numpy()] = words["set"].to_numpy()
+    found = F.pandas_udf(lambda at: pd.Series((bitmap[at.to_numpy() // 64].view(np.uint64) >> (at.to_numpy() % 64).astype(np.uint64)) & np.uint64(1) == 1), "boolean")
+    return lambda value: found(F.pmod(F.xxhash64(value), F.lit(bits)))
+
+
 def slices(batches: Iterator[pa.RecordBatch], column: str = "text", budget: int = 4_000_000) -> Iterator[pa.RecordBatch]:
     """Cut Arrow batches into slices of about ``budget`` bytes of ``column`` (one row at least).
 

@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import LOWEST, ROW, gram_hashes, slices, split_words, stored, texts, with_row_key, word_hashes
+from erpflow.llm.common import LOWEST, ROW, gram_hashes, possibly_in, slices, split_words, stored, texts, with_row_key, word_hashes
 from erpflow.llm.graph import components
 from erpflow.sources.tables import read_table
 
@@ -163,7 +163,8 @@ def links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
         pairs = [(i, ids[r]) for i, r in zip(ids, roots) if ids[r] != i]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
-    found = groups.join(with_row_key(docs.select("doc_id", "text")), "row_id").select("part", "set_id", "text")
+    wanted = with_row_key(docs.select("doc_id", "text")).where(possibly_in(groups, "row_id")(F.col("row_id")))
+    found = groups.join(wanted, "row_id").select("part", "set_id", "text")
     return found.groupBy("part").applyInArrow(run, "a long, b long")
 
 

@@ -128,7 +128,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
     All columns pass through.  Rows that the mix takes less than half of go.
     """
-    taken = schedule(docs, **options).groupBy(*ROW).agg((F.sum("words") / F.max("size") / F.count_distinct("begin")).alias("share"))
+    taken = schedule(docs, **options).groupBy(*ROW).agg(F.try_divide(F.sum("words"), F.max("size") * F.count_distinct("begin")).alias("share"))
     packed = with_row_key(docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns]).alias("d"), "doc_id", "text")).drop("doc_id", "text")
     return (packed.join(taken.where("share >= 0.5").select(*ROW, F.round("share").cast("int").alias("copies")), ROW)
             .select("d", F.explode(F.sequence(F.lit(1), "copies")).alias("copy")).select("d.*"))
