@@ -119,7 +119,10 @@ class WordIds(dict):
         return [b"".join([*map(self.__getitem__, ws), end]) for ws in words]
 
 
-word_ids = lru_cache(maxsize=1)(WordIds)
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """One encoder per worker process."""
+    return WordIds(path)
 
 
 def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int) -> DataFrame:

@@ -14,7 +14,12 @@ from pyspark.sql import functions as F
 from erpflow.llm.common import stored
 from erpflow.session import job_folder
 
-STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+# State lies in RocksDB; its many small stores save changes only, and reserve no disk space ahead.
+STATE_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 
 
 def sha256(text: Column) -> Column:
@@ -42,13 +47,15 @@ def track_groups(arriving: DataFrame, folder: str) -> DataFrame:
     def save(changed: DataFrame, batch: int) -> None:
         changed.select("*", F.lit(batch).alias("batch")).write.mode("overwrite").parquet(f"{folder}/groups/{batch:08d}")
 
-    before = spark.conf.get("spark.sql.streaming.stateStore.providerClass")
-    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
+    before = {key: spark.conf.get(key, None) for key in STATE_SETTINGS}
+    for key, value in STATE_SETTINGS.items():
+        spark.conf.set(key, value)
     try:
         (groups.writeStream.outputMode("update").foreachBatch(save).option("checkpointLocation", f"{folder}/progress")
          .trigger(availableNow=True).start().awaitTermination())
     finally:
-        spark.conf.set("spark.sql.streaming.stateStore.providerClass", before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     versions = spark.read.schema("digest string, keeper struct<doc_id long, place struct<file_path string, row_index long>>, group_size long, batch int") \
         .option("recursiveFileLookup", "true").parquet(f"{folder}/groups")
     return versions.groupBy("digest").agg(F.max_by(F.struct("keeper", "group_size"), "batch").alias("g")).select("digest", "g.*")
