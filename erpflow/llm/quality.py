@@ -63,7 +63,7 @@ class FactorisationMachine:
         return 1 / (1 + np.exp(-np.clip(self.logits(x), -30, 30)))
 
 
-def fit(raw: np.ndarray, labels: np.ndarray, rank: int = 8, epochs: int = 30, rate: float = 0.01, decay: float = 1e-4,
+def fit(raw: np.ndarray, labels: np.ndarray, rank: int = 8, steps: int = 1400, rate: float = 0.01, decay: float = 1e-4,
         seed: int = 7) -> FactorisationMachine:
     """Minimise the log loss with Adam.  Without any labels every score is one half."""
     rng = np.random.default_rng(seed)
@@ -76,7 +76,7 @@ def fit(raw: np.ndarray, labels: np.ndarray, rank: int = 8, epochs: int = 30, ra
     share = (labels.sum() + 1) / (len(labels) + 2)
     values = [np.array(np.log(share / (1 - share)), np.float32), np.zeros(width, np.float32), rng.normal(0, 0.01, (width, rank)).astype(np.float32)]
     first, second, step = [np.zeros_like(v) for v in values], [np.zeros_like(v) for v in values], 0
-    for epoch in range(epochs):
+    while len(x) and step < steps:
         order = rng.permutation(len(x))
         for at in range(0, len(x), 256):
             part, target = x[order[at:at + 256]], labels[order[at:at + 256]]
@@ -88,7 +88,7 @@ def fit(raw: np.ndarray, labels: np.ndarray, rank: int = 8, epochs: int = 30, ra
             for k, slope in enumerate(slopes):
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.999 * second[k] + 0.001 * slope ** 2
-                values[k] = values[k] - rate * (1 - epoch / epochs) * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
+                values[k] = values[k] - rate * max(0.0, 1 - step / steps) * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
     return FactorisationMachine(float(values[0]), values[1], values[2], mean, scale)
 
 

@@ -33,7 +33,8 @@ from erpflow.sources.tables import read_table
 
 CASTAGNOLI = 0x82F63B78  # the reversed polynomial of CRC-32C
 MASK_DELTA = 0xA282EAD8  # added to a rotated checksum by the record format
-FRAME = struct.Struct("<QI")
+HEAD = "<QI"  # length and its checksum
+HEAD_SIZE = struct.calcsize(HEAD)
 CHUNK = 128  # 16-bit words that are folded side by side
 WORD = re.compile(f"[^{SPACE}]+")
 INDEX = "doc_id long, shard int, file string, offset long, length long, n_tokens long, start_in_shard long, width int"
@@ -150,8 +151,8 @@ def write_records(docs: DataFrame, vocabulary: str, folder: str, end_id: int) ->
                 heads = masked_checksums([n.to_bytes(8, "little") for n in lengths.tolist()])
                 tails = masked_checksums(payloads)
                 store.write(b"".join(part for p, head, tail in zip(payloads, heads.tolist(), tails.tolist())
-                                     for part in (FRAME.pack(len(p), head), p, tail.to_bytes(4, "little"))))
-                frames, tokens = lengths + FRAME.size + 4, lengths // width
+                                     for part in (struct.pack(HEAD, len(p), head), p, tail.to_bytes(4, "little"))))
+                frames, tokens = lengths + HEAD_SIZE + 4, lengths // width
                 rows = len(payloads)
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("doc_id"), pa.array([shard] * rows, pa.int32()), pa.array([name] * rows),
@@ -187,10 +188,10 @@ def read_records(index: DataFrame, folder: str) -> DataFrame:
                 for file, offset, length in zip(*(batch.column(c).to_pylist() for c in ("file", "offset", "length"))):
                     if file != name:
                         name, source = file, system.open_input_file(f"{root}/{file}")
-                    frames.append(source.read_at(length + FRAME.size + 4, offset))
-                payloads = [f[FRAME.size:-4] for f in frames]
+                    frames.append(source.read_at(length + HEAD_SIZE + 4, offset))
+                payloads = [f[HEAD_SIZE:-4] for f in frames]
                 lengths = [f[:8] for f in frames]
-                stated = np.array([[FRAME.unpack_from(f)[1], int.from_bytes(f[-4:], "little")] for f in frames], np.uint32).reshape(-1, 2)
+                stated = np.array([[struct.unpack_from(HEAD, f)[1], int.from_bytes(f[-4:], "little")] for f in frames], np.uint32).reshape(-1, 2)
                 if (lengths != [len(p).to_bytes(8, "little") for p in payloads] or (masked_checksums(lengths) != stated[:, 0]).any()
                         or (masked_checksums(payloads) != stated[:, 1]).any()):
                     raise ValueError(f"damaged record in {name}")

@@ -28,7 +28,7 @@ from erpflow.llm.quality import fold, labelled_sample
 from erpflow.sources.tables import read_table
 
 # Cyrillic and Greek letters that look like Latin ones.
-LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухԁԛԝһοαβεικνρτυχ", "abeijkmhopcstyxdqwhoabeiknptux"))
+LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухԁԛԝһοαβεικνρτυχ", "abeijkmhopcstyxdqwhoabeikvptux"))
 # Digits and signs that stand for letters; i, l and 1 are one letter, as they replace each other.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "|": "i", "l": "i"}
 
