@@ -19,6 +19,7 @@ import struct
 import uuid
 from collections.abc import Iterator
 from functools import lru_cache
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -92,13 +93,17 @@ class WordIds(dict):
     limit = 600_000
 
     def __init__(self, path: str):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers, pre_tokenizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         super().__init__()
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
+        # Most words are plain letters, which normalising and splitting leave as they are.
+        self.plain = Tokenizer.from_file(path)
+        self.plain.normalizer = normalizers.Sequence([])
+        self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4"
 
     @staticmethod
@@ -113,9 +118,16 @@ class WordIds(dict):
         words = [self.words(t) for t in docs]
         if len(self) > self.limit:
             self.clear()
-        new = list({w for ws in words for w in ws if w not in self})
-        for word, coded in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self[word] = np.array(coded.ids, self.dtype).tobytes()
+        new = {w for ws in words for w in ws if w not in self}
+        # A full stop or comma after letters is a unit of its own.
+        ended = {w for w in new if w[-1] in ".," and w[:-1].isalpha()}
+        bare = {w for w in new - ended | {w[:-1] for w in ended} | {".", ","} if w not in self}
+        plain = {w for w in bare if w.isalpha() and w == w.lower() and is_normalized("NFC", w)}
+        for tokenizer, some in ((self.plain, list(plain)), (self.tokenizer, list(bare - plain))):
+            for word, coded in zip(some, tokenizer.encode_batch_fast(some, add_special_tokens=False)):
+                self[word] = np.array(coded.ids, self.dtype).tobytes()
+        for word in ended:
+            self[word] = self[word[:-1]] + self[word[-1]]
         end = np.array([end_id], self.dtype).tobytes()
         return [b"".join([*map(self.__getitem__, ws), end]) for ws in words]
 
