@@ -9,8 +9,10 @@ a dimension that outgrows the bound silently falls back to a shuffle join.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from erpflow.functions.columns import normalize_id
@@ -81,16 +83,15 @@ def any_key_join(left: DataFrame, right: DataFrame, candidates: Sequence[str], k
     An OR condition plans a nested-loop join.  Instead each distinct
     combination of candidate values is exploded into one row per candidate,
     equi-joined to ``right`` and joined back, so every step hashes on a key.
-    The first candidate that matches wins.
+    A row of ``right`` that several candidates hit matches once; a missing
+    candidate hits nothing and does not keep the others from matching.
     """
     combos = left.select(*candidates).distinct()
-    exploded = combos.select(*candidates, F.posexplode(F.array(*[F.col(c) for c in candidates]))
-                             .alias("__pos", "__cand"))
-    matched = exploded.join(right, exploded["__cand"] == right[key], "inner")
-    w = Window.partitionBy(*candidates).orderBy("__pos")
-    first = (matched.withColumn("__rn", F.row_number().over(w)).filter("__rn = 1")
-             .drop("__rn", "__pos", "__cand"))
-    return left.join(first, [*candidates], how)
+    hits = combos.select(*[F.col(c).alias(f"__{c}") for c in candidates],
+                         F.explode(F.array_distinct(F.array(*candidates))).alias("__cand"))
+    matched = hits.join(right, hits["__cand"] == right[key], "inner").drop("__cand")
+    cond = reduce(and_, (left[c].eqNullSafe(matched[f"__{c}"]) for c in candidates))
+    return left.join(matched, cond, how).drop(*[f"__{c}" for c in candidates])
 
 
 def changed_keys(df: DataFrame, changed: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -206,8 +206,8 @@ def inventory_transfers(transfer_hdr: DataFrame, transfer_line: DataFrame, locat
     j = hdr.join(transfer_line.withColumnRenamed("created_by", "line_created_by"), "transfer_no", "inner")
     j = role_join(j, locations, "location_id", {"from_location_id": {"location_name": "from_location"},
                                                "to_location_id": {"location_name": "to_location"}})
-    items = small_side(inv_mast.select("inv_mast_uid", "item_id", "item_desc",
-                                       layer_mean("cost_layers").cast("double").alias("avg_fifo_cost")))
+    costs = item_costs(inv_mast).select("inv_mast_uid", F.col("avg_cost").alias("avg_fifo_cost"))
+    items = inv_mast.select("inv_mast_uid", "item_id", "item_desc").join(costs, "inv_mast_uid")
     j = j.join(items, "inv_mast_uid", "left")
     out = j.select(F.col("transfer_no").cast("string").alias("transfer_no"), "transfer_date", "unit_quantity",
                    "qty_to_transfer", "qty_transferred", "avg_fifo_cost", "item_id", "item_desc",

@@ -536,16 +536,21 @@ def merge_invoice_lines(history: VersionedTable, batch: DataFrame) -> DataFrame:
 
 
 def invoice_history_rebuild(year_shards: Sequence[DataFrame], b_invoices: DataFrame,
-                            b_customers: DataFrame) -> tuple[DataFrame, DataFrame]:
+                            b_customers: DataFrame, store: VersionedTable | None = None) -> tuple[DataFrame, DataFrame]:
     """Rebuild A invoice history from yearly shards (union, identical rows
     once), then the older nine-column merged table: A rows grouped per
     invoice with no ledger filters, B headers with the customer type's
-    description as channel and no order number.  Returns (history, merged).
+    description as channel and no order number.  With ``store`` the rebuilt
+    history is written there and the merged table built from what was stored.
+    Returns (history, merged).
     """
     history = None
     for shard in year_shards:
         history = shard if history is None else history.unionByName(shard)
     history = history.distinct()
+    if store is not None:
+        store.write(history)
+        history = store.read()
     a = (history.groupBy("order_no", "invoice_no", "invoice_date", "branch_description", "order_date", "class_1id")
          .agg((F.max("total_sales") - F.max("freight") - F.max("tax_amount")).alias("total_sales"),
               F.sum("cogs_amount").alias("total_cost"))

@@ -80,7 +80,7 @@ def first_invoice_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_
         lambda: VersionedTable(spark, f"{base}/history/invoice_lines_a").write(
             tables.invoice_line.filter(F.col("invoice_date") < as_timestamp(start))),
         lambda: VersionedTable(spark, f"{base}/history/invoice_headers_b").write(
-            tables.b_order_hdr.filter(repair_dates("INV_DATE") < as_date(start))))
+            one_header_per_id(tables.b_order_hdr.filter(repair_dates("INV_DATE") < as_date(start)))))
 
 
 # ------------------------------------------------------------- sales

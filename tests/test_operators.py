@@ -103,6 +103,13 @@ def test_any_key_join_is_an_equi_join(spark):
     assert "NestedLoop" not in plan and "Cartesian" not in plan
 
 
+def test_any_key_join_keeps_every_match(spark):
+    left = spark.createDataFrame([(10, None), (1, 2), (5, 5)], "k1 long, k2 long")
+    right = spark.createDataFrame([(10, "ten"), (1, "one"), (2, "two"), (5, "five")], "id long, name string")
+    got = sorted((r.k1, r.name) for r in any_key_join(left, right, ["k1", "k2"], "id").collect())
+    assert got == [(1, "one"), (1, "two"), (5, "five"), (10, "ten")]
+
+
 def test_small_side_broadcasts_only_below_the_bound(spark):
     small = spark.range(10)
     assert "ResolvedHint" in small_side(small, 100)._jdf.queryExecution().analyzed().toString() or \
