@@ -90,7 +90,7 @@ def masked_checksums(payloads: list[bytes]) -> np.ndarray:
 class WordIds(dict):
     """Ids of each word of a tokenizer that never joins words; emptied when full."""
 
-    limit = 600_000
+    limit = 1_000_000
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer, normalizers, pre_tokenizers
