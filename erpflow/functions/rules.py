@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import top_per_group
 
 RULE_COLUMNS = "priority bigint, prefix string, company string, vendor_name string, overwrite boolean"
@@ -36,9 +35,9 @@ def fill_by_prefix_rules(df: DataFrame, rules: DataFrame, key: str = "prod_num",
     cands = rows.select(company, key, target, F.explode(
         F.transform(F.sequence(F.lit(1), F.greatest(F.length(key), F.lit(1))),
                     lambda i: F.substring(F.col(key), 1, i))).alias("__prefix"))
-    r = small_side(rules.select(F.col("prefix").alias("__prefix"), F.col("priority").alias("__priority"),
-                                F.col("company").alias("__rule_company"), F.col("vendor_name").alias("__rule_name"),
-                                F.coalesce("overwrite", F.lit(False)).alias("__overwrite")))
+    r = rules.select(F.col("prefix").alias("__prefix"), F.col("priority").alias("__priority"),
+                     F.col("company").alias("__rule_company"), F.col("vendor_name").alias("__rule_name"),
+                     F.coalesce("overwrite", F.lit(False)).alias("__overwrite"))
     m = cands.join(r, "__prefix", "inner").filter(
         (F.col("__rule_company").isNull() | (F.col("__rule_company") == F.col(company)))
         & (F.col(target).isNull() | F.col("__overwrite")))
@@ -53,9 +52,9 @@ def fill_by_prefix_rules(df: DataFrame, rules: DataFrame, key: str = "prod_num",
 
 
 def _rule_side(rules: DataFrame) -> DataFrame:
-    return small_side(rules.select(F.col("prefix").alias("__prefix"), F.col("priority").alias("__priority"),
-                                   F.col("company").alias("__rule_company"), F.col("vendor_name").alias("__rule_name"),
-                                   F.coalesce("overwrite", F.lit(False)).alias("__overwrite")))
+    return rules.select(F.col("prefix").alias("__prefix"), F.col("priority").alias("__priority"),
+                        F.col("company").alias("__rule_company"), F.col("vendor_name").alias("__rule_name"),
+                        F.coalesce("overwrite", F.lit(False)).alias("__overwrite"))
 
 
 def _fill_by_row_key(df: DataFrame, rules: DataFrame, key: str, company: str, target: str,
@@ -76,7 +75,7 @@ def _fill_by_row_key(df: DataFrame, rules: DataFrame, key: str, company: str, ta
 def fill_by_lookup(df: DataFrame, lookup: DataFrame, company: str = "company", name: str = "vendor_name",
                    target: str = "vendor_id") -> DataFrame:
     """Fill a NULL ``target`` from the lookup on (company, name); smallest ID if several."""
-    lk = small_side(lookup.groupBy(F.col("company").alias(company), F.col("vendor_name").alias(name))
-                    .agg(F.min("vendor_id").alias("__lookup_id")))
+    lk = (lookup.groupBy(F.col("company").alias(company), F.col("vendor_name").alias(name))
+          .agg(F.min("vendor_id").alias("__lookup_id")))
     return (df.join(lk, [company, name], "left")
             .withColumn(target, F.coalesce(F.col(target), F.col("__lookup_id"))).drop("__lookup_id"))

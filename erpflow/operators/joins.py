@@ -1,9 +1,8 @@
 """Join operators.
 
 Spark chooses broadcast, shuffled-hash or sort-merge joins from statistics
-and, with AQE, from the real shuffle sizes at run time.  ``small_side`` adds
-an explicit broadcast only after proving a bound on the side's row count, so
-a dimension that outgrows the bound silently falls back to a shuffle join.
+and, with AQE, from the real shuffle sizes at run time; the size up to which a
+side is broadcast is ``spark.sql.autoBroadcastJoinThreshold``.
 """
 
 from __future__ import annotations
@@ -17,49 +16,12 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.columns import normalize_id
 
-# Largest dimension broadcast without a shuffle: dimensions of stocking
-# locations, branches, rules and lookups stay far below it.
-BROADCAST_MAX_ROWS = 200_000
-
-
-_checked: dict[tuple, bool] = {}
-
-
-def small_side(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Broadcast ``df`` if it has at most ``max_rows`` rows, else return it as is.
-
-    The check reads at most ``max_rows + 1`` rows (``limit`` stops early), so
-    it is cheap for a small side and bounded for a large one.  The answer is
-    remembered for the same plan over the same input files (a rewritten
-    table has new files, so it is counted again).
-    """
-    key = (df.semanticHash(), tuple(sorted(df.inputFiles())), max_rows)
-    small = _checked.get(key)
-    if small is None:
-        small = df.limit(max_rows + 1).count() <= max_rows
-        _checked[key] = small
-    return F.broadcast(df) if small else df
-
-
-def inner_join(left: DataFrame, right: DataFrame, keys: Sequence[str] | Column) -> DataFrame:
-    return left.join(right, keys, "inner")
-
-
-def left_enrich(fact: DataFrame, dimensions: Sequence[tuple[DataFrame, Sequence[str] | Column]]) -> DataFrame:
-    """Chain of left joins of a fact to its dimensions; each dimension is size-checked."""
-    out = fact
-    for dim, on in dimensions:
-        out = out.join(small_side(dim), on, "left")
-    return out
-
-
 def role_join(fact: DataFrame, dim: DataFrame, key: str, roles: dict[str, dict[str, str]]) -> DataFrame:
     """Join one dimension in several roles, e.g. from- and to-location.
 
     ``roles`` maps a fact column to ``{dim_column: output_name}``.
     """
     out = fact
-    dim = small_side(dim)
     for fact_col, columns in roles.items():
         d = dim.select(F.col(key).alias(f"__{fact_col}_key"),
                        *[F.col(c).alias(name) for c, name in columns.items()])
@@ -99,11 +61,6 @@ def changed_keys(df: DataFrame, changed: DataFrame, keys: Sequence[str]) -> Data
     return df.join(changed.select(*keys).distinct(), list(keys), "left_semi")
 
 
-def unmatched_rows(left: DataFrame, right: DataFrame, keys: Sequence[str] | Column) -> DataFrame:
-    """Rows of ``left`` with no partner in ``right`` (left join + IS NULL)."""
-    return left.join(right, keys, "left_anti")
-
-
 def period_totals(facts: DataFrame, keys: Sequence[Column], date_col: Column,
                   measure: Column, name: str) -> DataFrame:
     """Sum of ``measure`` per key and month, computed before any join."""

@@ -44,27 +44,6 @@ def column_names(columns: str) -> list[str]:
     return [p.strip().split(" ", 1)[0] for p in _split_ddl(columns)]
 
 
-def union_all(frames: Sequence[DataFrame], columns: str) -> DataFrame:
-    """Stack inputs under one layout: each is conformed, then unioned by name."""
-    out = None
-    for f in frames:
-        f = conform(f, columns)
-        out = f if out is None else out.unionByName(f)
-    return out
-
-
-def union_distinct(frames: Sequence[DataFrame], columns: str) -> DataFrame:
-    return union_all(frames, columns).distinct()
-
-
-def header_rollup(lines: DataFrame, keys: Sequence[str], header_cols: Sequence[str],
-                  line_cols: Sequence[str]) -> DataFrame:
-    """One row per document: ``max`` of header amounts repeated on each line,
-    ``sum`` of line amounts.  Header amounts are never summed over lines."""
-    aggs = [F.max(c).alias(c) for c in header_cols] + [F.sum(c).alias(c) for c in line_cols]
-    return lines.groupBy(*keys).agg(*aggs)
-
-
 def layer_mean(layers: ColumnLike) -> Column:
     """Unweighted mean of the non-NULL elements of a cost-layer list, exact decimal.
 
@@ -85,17 +64,12 @@ def round_half_up(c: ColumnLike, scale: int) -> Column:
     return F.round(col(c), scale)
 
 
-def sequence_events(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "seq",
-                    split: Column | None = None) -> DataFrame:
+def sequence_events(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "seq") -> DataFrame:
     """Number each key's events 1, 2, ... in ``order`` (which should be total).
 
-    With ``split`` (a coarse key following ``order``, such as the day) a key
-    with very many events is numbered in parallel chunks; see
-    ``operators.scan.running_total``.
+    Made for keys with few events each, such as order lines; for keys that may
+    hold a large share of all rows see ``operators.scan.running_total``.
     """
-    if split is not None:
-        from erpflow.operators.scan import running_total
-        return running_total(df, keys, order, {}, seq=name, split=split)
     return df.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
 
 
@@ -136,7 +110,10 @@ def monthly_pivot(df: DataFrame, keys: Sequence[str], date_col: str,
     in the listed months appear.
     """
     label = F.date_format(F.col(date_col), "yyyy_MM")
-    inside = df.filter(label.isin(list(months))).withColumn("__month", label)
+    first, last = (F.lit(f"{m.replace('_', '-')}-01").cast("date") for m in (min(months), max(months)))
+    # The range on the raw date reaches the scan, which the formatted month cannot.
+    span = (F.col(date_col) >= first.cast("timestamp_ntz")) & (F.col(date_col) < F.add_months(last, 1).cast("timestamp_ntz"))
+    inside = df.filter(span & label.isin(list(months))).withColumn("__month", label)
     aggs = []
     for name, (expr, typ) in measures.items():
         for m in months:

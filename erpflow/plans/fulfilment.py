@@ -52,25 +52,20 @@ def changed_orders(audit_trail: DataFrame, as_of=AS_OF, lookback_days: int = 30)
             .agg(F.count("*").alias("changes"), F.max("date_created").alias("last_change")))
 
 
-def order_events(audit_trail: DataFrame, column: str) -> DataFrame:
-    """Distinct audit rows of one quantity column whose value is a number above 0."""
+def order_events(audit_trail: DataFrame, *columns: str) -> DataFrame:
+    """Distinct audit rows of some quantity columns whose value is a number above 0."""
     value = parse_number("new_value")
-    return (audit_trail.filter((F.col("key1_cd") == "order_no") & (F.col("column_changed") == column))
+    return (audit_trail.filter((F.col("key1_cd") == "order_no") & F.col("column_changed").isin(*columns))
             .distinct()
             .withColumn("qty", value).filter(F.col("qty") > 0)
-            .select(F.col("key1_value").alias("order_no"), "line_no", "qty", "date_created", "new_value",
-                    "created_by"))
+            .select(F.col("key1_value").alias("order_no"), "line_no", "column_changed", "qty", "date_created",
+                    "new_value", "created_by"))
 
 
 def numbered_events(events: DataFrame) -> DataFrame:
-    """Number each order line's events by time, then value, then login.
-
-    Numbering runs in day chunks, so an order line with a flood of change
-    rows is not numbered in a single task.
-    """
-    return sequence_events(events, ["order_no", "line_no"],
-                           [F.col("date_created"), F.col("new_value"), F.col("created_by")], name="seq",
-                           split=F.to_date("date_created"))
+    """Number each order line's events of one kind by time, then value, then login."""
+    return sequence_events(events, ["order_no", "line_no", "column_changed"],
+                           [F.col("date_created"), F.col("new_value"), F.col("created_by")])
 
 
 def pick_events_numbered(audit_trail: DataFrame) -> DataFrame:
@@ -83,13 +78,10 @@ def pick_events_numbered(audit_trail: DataFrame) -> DataFrame:
 
 def operator_activity_daily(audit_trail: DataFrame, domain: str = DOMAIN) -> DataFrame:
     """Picks, shipments and quantity per operator (login without ``domain``) and day."""
-    picks = order_events(audit_trail, PICK).withColumn("__kind", F.lit("pick"))
-    ships = order_events(audit_trail, SHIPMENT).withColumn("__kind", F.lit("ship"))
-    ev = picks.unionByName(ships)
-    g = (ev.groupBy(strip_domain("created_by", domain).alias("operator"),
+    g = (order_events(audit_trail, PICK, SHIPMENT).groupBy(strip_domain("created_by", domain).alias("operator"),
                     F.to_date("date_created").alias("day"))
-         .agg(F.count(F.when(F.col("__kind") == "pick", 1)).alias("picks"),
-              F.count(F.when(F.col("__kind") == "ship", 1)).alias("shipments"),
+         .agg(F.count(F.when(F.col("column_changed") == PICK, 1)).alias("picks"),
+              F.count(F.when(F.col("column_changed") == SHIPMENT, 1)).alias("shipments"),
               F.sum("qty").alias("qty")))
     return conform(g, "operator string, day date, picks bigint, shipments bigint, qty double")
 
@@ -148,21 +140,18 @@ def fulfilment_timeline(oe_line: DataFrame, audit_trail: DataFrame, oe_pick_tick
     changed, lines = _changed_lines(oe_line, audit_trail, as_of, lookback_days)
     tickets = changed_keys(_live_tickets(oe_pick_ticket), changed, ["order_no"])
     tickets = sequence_events(tickets.withColumnRenamed("line_no", "__line"), ["order_no", "__line"],
-                              [F.col("print_date"), F.col("pick_ticket_no")], name="__n",
-                              split=F.to_date("print_date"))
+                              [F.col("print_date"), F.col("pick_ticket_no")], name="__n")
     tickets = tickets.withColumnRenamed("__line", "line_no")
 
-    def events(column: str, qty: str, when: str, who: str) -> DataFrame:
-        ev = changed_keys(order_events(audit_trail, column), changed, ["order_no"])
-        return numbered_events(ev).select(
-            "order_no", "line_no", F.col("seq").alias("__n"), F.col("qty").alias(qty),
-            F.col("date_created").alias(when), strip_domain("created_by", domain).alias(who))
-
-    picks = events(PICK, "qty_picked", "pick_date", "picker")
-    ships = events(SHIPMENT, "qty_invoiced", "ship_date", "shipper")
+    # Picks and shipments are read and numbered together; a number has at most one of each.
+    numbered = numbered_events(changed_keys(order_events(audit_trail, PICK, SHIPMENT), changed, ["order_no"]))
+    names = {PICK: ("qty_picked", "pick_date", "picker"), SHIPMENT: ("qty_invoiced", "ship_date", "shipper")}
+    values = (F.col("qty"), F.col("date_created"), strip_domain("created_by", domain))
+    events = numbered.groupBy("order_no", "line_no", F.col("seq").alias("__n")).agg(
+        *[F.max(F.when(F.col("column_changed") == kind, value)).alias(name)
+          for kind in names for name, value in zip(names[kind], values)])
     j = (lines.join(tickets.withColumnRenamed("ship_date", "__ticket_ship"), ["order_no", "line_no"], "left")
-         .join(picks, ["order_no", "line_no", "__n"], "left")
-         .join(ships, ["order_no", "line_no", "__n"], "left"))
+         .join(events, ["order_no", "line_no", "__n"], "left"))
     return conform(j, TIMELINE_COLUMNS)
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.columns import concat_text, first_non_blank, normalize_id
 from erpflow.functions.dates import as_date, calendar_filter, month_start
-from erpflow.operators.joins import period_join, role_join, small_side
+from erpflow.operators.joins import period_join, role_join
 from erpflow.operators.reshape import conform, layer_count, layer_mean, round_half_up
 from erpflow.plans.sales import sales_lines_a
 from erpflow.session import job_folder
@@ -68,11 +68,11 @@ def inventory_snapshot_a(inv_loc: DataFrame, inv_mast: DataFrame, locations: Dat
     stamped with the first day of ``as_of``'s month.
     """
     stock = inv_loc.filter((F.col("qty_on_hand") > 0) | (F.col("qty_allocated") > 0))
-    items = small_side(inv_mast.select(
+    items = inv_mast.select(
         "inv_mast_uid", F.col("product_group_id").alias("item_group"), "item_id", "item_desc",
         F.col("purchase_pricing_unit").alias("unit_of_measure"),
-        round_half_up(layer_mean("cost_layers"), 2).alias("avg_fifo_cost")))
-    loc = small_side(locations.select("location_id", "location_name"))
+        round_half_up(layer_mean("cost_layers"), 2).alias("avg_fifo_cost"))
+    loc = locations.select("location_id", "location_name")
     j = stock.join(items, "inv_mast_uid", "left").join(loc, "location_id", "left")
     out = j.select(
         F.lit("A").alias("erp"), F.col("location_id").cast("string").alias("location_id"), "location_name",
@@ -103,8 +103,8 @@ def inventory_snapshot_b(whse_stock: DataFrame, product: DataFrame, category: Da
                           F.coalesce(F.col("QPSO_TOT").try_cast("double") + F.col("QPST_TOT").try_cast("double"),
                                      F.lit(0.0)).alias("__alloc"))
     pv = vendor_part.select("CO_NUM", F.col("VEND_NUM").alias("__vend"), "WHSE_NUM", "PROD_NUM", "VPROD_NUM")
-    j = (ws.join(p, ["CO_NUM", "PROD_NUM"], "left").join(small_side(ca), ["CO_NUM", "PLINE_NUM"], "left")
-         .join(small_side(wa), ["CO_NUM", "WHSE_NUM"], "left")
+    j = (ws.join(p, ["CO_NUM", "PROD_NUM"], "left").join(ca, ["CO_NUM", "PLINE_NUM"], "left")
+         .join(wa, ["CO_NUM", "WHSE_NUM"], "left")
          .join(pp, ["CO_NUM", "WHSE_NUM", "PROD_NUM"], "left")
          .join(pv, ["CO_NUM", "__vend", "WHSE_NUM", "PROD_NUM"], "left"))
     on_hand = F.col("ONHAND").try_cast("double")
@@ -126,11 +126,11 @@ def inventory_backfill(legacy: DataFrame, inv_mast: DataFrame, inv_loc: DataFram
     Part number, unit and cost come from the current masters; ``month`` is
     the month the extract describes.
     """
-    items = small_side(inv_mast.select("item_id", "inv_mast_uid",
-                                       F.col("purchase_pricing_unit").alias("unit_of_measure"),
-                                       round_half_up(layer_mean("cost_layers"), 2).alias("avg_fifo_cost")))
+    items = inv_mast.select("item_id", "inv_mast_uid",
+                            F.col("purchase_pricing_unit").alias("unit_of_measure"),
+                            round_half_up(layer_mean("cost_layers"), 2).alias("avg_fifo_cost"))
     parts = inv_loc.select("location_id", "inv_mast_uid", "supplier_part_no").distinct()
-    loc = small_side(locations.select("location_id", F.col("branch_description").alias("location_name")))
+    loc = locations.select("location_id", F.col("branch_description").alias("location_name"))
     j = (legacy.join(items, "item_id", "left").join(parts, ["location_id", "inv_mast_uid"], "left")
          .join(loc, "location_id", "left"))
     out = j.select(
@@ -164,7 +164,7 @@ def monthly_sold(sales_a: DataFrame) -> DataFrame:
 
 def monthly_received(po_line: DataFrame, inv_mast: DataFrame) -> DataFrame:
     """Quantity received per location, item and received month (distinct lines)."""
-    items = small_side(inv_mast.select("inv_mast_uid", "item_id"))
+    items = inv_mast.select("inv_mast_uid", "item_id")
     lines = po_line.filter(F.col("received_date").isNotNull()).distinct()
     return (lines.join(items, "inv_mast_uid", "inner")
             .groupBy(F.col("location_id").cast("string").alias("location_id"), "item_id",
@@ -223,7 +223,7 @@ def transfer_lanes(transfers: DataFrame, lanes: DataFrame) -> DataFrame:
                          F.col("`From State`").alias("from_state"), F.col("`To ID`").alias("to_id"),
                          F.col("`To Name`").alias("to_name"), F.col("`To State`").alias("to_state"),
                          F.col("`Touches`").alias("touches"), F.col("`LANE TYPE`").alias("lane_type"))
-    j = transfers.join(small_side(sheet), (transfers["from_location_id"] == sheet["from_id"])
+    j = transfers.join(sheet, (transfers["from_location_id"] == sheet["from_id"])
                        & (transfers["to_location_id"] == sheet["to_id"]), "left")
     return conform(j, LANE_COLUMNS)
 

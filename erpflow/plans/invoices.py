@@ -14,7 +14,7 @@ from erpflow.functions.dates import (as_timestamp, at_midnight, date_is_invalid,
                                      date_lookback, lookback, month_start, repair_dates, strict_date)
 from erpflow.operators.incremental import (batch_landed, delete_where, key_retention, purge_impact,
                                            replace_by_key)
-from erpflow.operators.joins import normalized_key_join, small_side
+from erpflow.operators.joins import normalized_key_join
 from erpflow.operators.reshape import conform
 from erpflow.plans.common import (AS_OF, AS_OF_DATE, EXCLUDED_CUSTOMER, EXCLUDED_CUSTOMERS,
                                   EXCLUDED_WAREHOUSES, GL_ACCOUNT, INVOICE_COLUMNS, PURGE_CUTOFF,
@@ -130,7 +130,7 @@ def invoices_by_management(invoices: DataFrame, locations: DataFrame) -> DataFra
     """
     loc = locations.select(F.col("default_branch_id").alias("__bid"), F.col("branch_description").alias("__bname"),
                            "region", "director", "manager", "state", "time_zone")
-    joined = normalized_key_join(invoices, small_side(loc), "branch_id", "__bid", extra=[("branch", "__bname")])
+    joined = normalized_key_join(invoices, loc, "branch_id", "__bid", extra=[("branch", "__bname")])
     return conform(joined, MANAGEMENT_COLUMNS)
 
 
@@ -557,7 +557,7 @@ def invoice_history_rebuild(year_shards: Sequence[DataFrame], b_invoices: DataFr
          .select("order_no", "invoice_no", "invoice_date", F.col("branch_description").alias("branch"),
                  "order_date", "total_sales", "total_cost", F.col("class_1id").alias("channel"),
                  F.lit("A").alias("company")))
-    customers = small_side(b_customers.select("CUST_NUM", "CT_DESC"))
+    customers = b_customers.select("CUST_NUM", "CT_DESC")
     b = (b_invoices.join(customers, "CUST_NUM", "left")
          .select(F.lit(None).cast("string").alias("order_no"), F.col("INV_NUM").alias("invoice_no"),
                  at_midnight(repair_dates("INV_DATE")).alias("invoice_date"), F.col("SEL_WHSE").alias("branch"),

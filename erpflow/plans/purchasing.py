@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 from erpflow.functions.columns import strip_domain
 from erpflow.functions.dates import lookback
 from erpflow.operators.incremental import replace_by_key
-from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import column_names, conform, top_per_group
 from erpflow.plans.common import AS_OF, DOMAIN
 from erpflow.session import job_folder
@@ -45,10 +44,10 @@ def purchase_lines_a(po_line: DataFrame, inv_mast: DataFrame, locations: DataFra
     elif as_of is not None:
         cond = cond & (F.col("order_date") <= F.lit(str(as_of)).cast("timestamp_ntz"))
     po = po_line.filter(cond)
-    items = small_side(inv_mast.select("inv_mast_uid", F.col("item_id").alias("prod_num"),
-                                       F.col("product_group_id").alias("prod_group")))
-    loc = small_side(locations.select("location_id", "location_name",
-                                      F.col("branch_description").alias("branch_name")))
+    items = inv_mast.select("inv_mast_uid", F.col("item_id").alias("prod_num"),
+                            F.col("product_group_id").alias("prod_group"))
+    loc = locations.select("location_id", "location_name",
+                           F.col("branch_description").alias("branch_name"))
     j = po.join(items, "inv_mast_uid", "left").join(loc, "location_id", "left")
     # Both quantities carry 4 decimals, so an 18-digit product is exact at 8 decimals.
     ext = F.col("unit_price").cast("decimal(18,4)") * F.col("qty_ordered").cast("decimal(18,4)")
@@ -82,7 +81,7 @@ def primary_vendor(po_line: DataFrame, inv_mast: DataFrame, company: str = "A")
     all companies; the winner is chosen per company, ties to the smallest
     vendor name, then vendor ID.  Repeated lines of one order count once.
     """
-    items = small_side(inv_mast.select("inv_mast_uid", F.col("item_id").alias("prod_num")))
+    items = inv_mast.select("inv_mast_uid", F.col("item_id").alias("prod_num"))
     orders = (po_line.join(items, "inv_mast_uid", "inner")
               .select(F.lit(company).alias("company"), "vendor_id", "vendor_name", "prod_num", "po_no")
               .distinct())
@@ -175,9 +174,9 @@ def purchase_lines_b(po_line_b: DataFrame, po_hdr_b: DataFrame, product: DataFra
     scoped = ["CO_NUM"]
     j = (j.join(product.select("CO_NUM", "PROD_NUM", "PLINE_NUM", concat_text("PROD_DESC1", F.lit(" "), "PROD_DESC2")
                                .alias("__desc")), [*scoped, "PROD_NUM"], "left")
-         .join(small_side(category.select("CO_NUM", "PLINE_NUM", "PLINE_DESC")), [*scoped, "PLINE_NUM"], "left")
-         .join(small_side(vendor.select("CO_NUM", "VEND_NUM", "VEND_DESC")), [*scoped, "VEND_NUM"], "left")
-         .join(small_side(buyer.select("CO_NUM", "BUYER_NUM", "BUYER_DESC")), [*scoped, "BUYER_NUM"], "left"))
+         .join(category.select("CO_NUM", "PLINE_NUM", "PLINE_DESC"), [*scoped, "PLINE_NUM"], "left")
+         .join(vendor.select("CO_NUM", "VEND_NUM", "VEND_DESC"), [*scoped, "VEND_NUM"], "left")
+         .join(buyer.select("CO_NUM", "BUYER_NUM", "BUYER_DESC"), [*scoped, "BUYER_NUM"], "left"))
 
     def measure(c):
         return F.coalesce(F.col(c), F.lit(0)) if zero_fill else F.col(c)

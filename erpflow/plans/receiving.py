@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 from erpflow.functions.dates import as_timestamp, month_start
 from erpflow.operators.allocation import allocate_quantities, allocation_totals
 from erpflow.operators.incremental import replace_by_key
-from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import conform
 from erpflow.operators.scan import running_total
 from erpflow.plans.common import AS_OF, RECEIVING_SINCE
@@ -40,7 +39,7 @@ QUEUE_ORDER = ["date_created", "transaction_number", "quantity", "po_number"]
 
 
 def _items(inv_mast: DataFrame) -> DataFrame:
-    return small_side(inv_mast.select("inv_mast_uid", "item_id", "item_desc"))
+    return inv_mast.select("inv_mast_uid", "item_id", "item_desc")
 
 
 def bin_transactions(moves: DataFrame, inv_mast: DataFrame, locations: DataFrame) -> DataFrame:
@@ -50,7 +49,7 @@ def bin_transactions(moves: DataFrame, inv_mast: DataFrame, locations: DataFrame
     small, so the hot item does not pile into one join task.
     """
     rec_ship = moves.filter(F.col("bin").contains("REC") | F.col("bin").contains("SHIP"))
-    loc = small_side(locations.select("location_id", "location_name"))
+    loc = locations.select("location_id", "location_name")
     j = rec_ship.join(loc, "location_id", "left").join(_items(inv_mast), "inv_mast_uid", "left")
     return conform(j, BIN_TRANSACTION_COLUMNS).distinct()
 
@@ -67,7 +66,7 @@ def receiving_bin_stock(moves: DataFrame, inv_mast: DataFrame, locations: DataFr
               .agg(F.sum("quantity").alias("__total")).filter(F.col("__total") > 0))
     per_item = (groups.groupBy("location_id", "bin", "item_id", "item_desc")
                 .agg(F.sum("quantity").alias("quantity_on_hand"), F.max("date_created").alias("date_received")))
-    loc = small_side(locations.select("location_id", "location_name"))
+    loc = locations.select("location_id", "location_name")
     out = per_item.join(loc, "location_id", "left").orderBy("location_id", "bin", "item_id")
     return conform(out, "location_id bigint, location_name string, bin string, item_id string, "
                         "item_desc string, quantity_on_hand decimal(29,4), date_received timestamp_ntz")
@@ -157,8 +156,7 @@ def refresh_receiving(history: VersionedTable, batch: DataFrame, ledger_path: st
     current = history.read(schema=BIN_TRANSACTION_COLUMNS)
     history.write(replace_by_key(current, batch, ["transaction_number"]))
     ledger = receiving_ledger(history.read(), since)
-    truncate_reload(conform(ledger, REFRESH_LEDGER_COLUMNS), ledger_path)
-    return history.spark.read.parquet(ledger_path)
+    return truncate_reload(conform(ledger, REFRESH_LEDGER_COLUMNS), VersionedTable(history.spark, ledger_path))
 
 
 # ------------------------------------------------------------- jobs over a table root

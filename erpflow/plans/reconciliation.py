@@ -11,7 +11,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import conform
 from erpflow.session import job_folder
 from erpflow.sources.io import csv_report, jdbc_overwrite
@@ -27,8 +26,8 @@ CROSS_REFERENCE_COLUMNS = FEED_COLUMNS + ", inv_mast_uid bigint, item_desc strin
 def item_cross_reference(feed: DataFrame, inv_mast: DataFrame) -> DataFrame:
     """Feed rows (repeats kept) whose item and mapped unit equal an item's ID
     and selling unit exactly; NULL never matches."""
-    items = small_side(inv_mast.select(F.col("item_id").alias("item"), F.col("default_selling_unit").alias("mapped_unit"),
-                                       "inv_mast_uid", "item_desc"))
+    items = inv_mast.select(F.col("item_id").alias("item"), F.col("default_selling_unit").alias("mapped_unit"),
+                            "inv_mast_uid", "item_desc")
     return conform(feed.join(items, ["item", "mapped_unit"], "inner"), CROSS_REFERENCE_COLUMNS)
 
 
@@ -39,8 +38,8 @@ def item_exceptions(feed: DataFrame, inv_mast: DataFrame) -> DataFrame:
     A comparison with NULL is not a difference, so a NULL unit alone never
     makes an exception; '' is a value.
     """
-    items = small_side(inv_mast.select(F.col("item_id").alias("__item"),
-                                       F.col("default_selling_unit").alias("__unit")).distinct())
+    items = inv_mast.select(F.col("item_id").alias("__item"),
+                            F.col("default_selling_unit").alias("__unit")).distinct()
     j = feed.join(items, feed["item"] == items["__item"], "left")
     unknown = F.col("__item").isNull()
     differs = (F.coalesce(F.col("feed_unit") != F.col("mapped_unit"), F.lit(False))

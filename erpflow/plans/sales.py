@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.columns import blank_to_zero, decode_labels, key_prefix, substring_field
 from erpflow.functions.dates import at_midnight, date_lookback, lookback, repair_dates
-from erpflow.operators.joins import small_side
 from erpflow.operators.reshape import conform, monthly_pivot, top_per_group
 from erpflow.plans.common import (AS_OF, AS_OF_DATE, B_COMPANY, PIVOT_MONTHS, SALES_COLUMNS, sql_b_date,
                                   sql_b_qty)
@@ -43,15 +42,15 @@ def sales_lines_a(invoice_line: DataFrame, oe_line: DataFrame, locations: DataFr
     ol = (oe_line.select("order_no", F.col("line_no").alias("oe_line_number"), "cust_po_no",
                          "required_date", "taker", "front_counter")
           .dropDuplicates(["order_no", "oe_line_number"]))
-    loc = small_side(locations.select(F.col("location_id").alias("sales_location_id"),
-                                      F.col("location_name").alias("sales_location_name")))
+    loc = locations.select(F.col("location_id").alias("sales_location_id"),
+                           F.col("location_name").alias("sales_location_name"))
     j = inv.join(ol, ["order_no", "oe_line_number"], "inner").join(loc, "sales_location_id", "left")
     out = j.select(
         F.lit("A").alias("company"), F.col("class_1id").alias("customer_type"), "customer_id",
         "customer_name", F.col("bill2_city").alias("customer_city"),
         F.col("bill2_state").alias("customer_state"), F.col("taker").alias("created_by"),
         F.lit(None).cast("string").alias("created_by_name"), "cust_po_no", "order_no",
-        F.col("oe_line_number").cast("string").alias("line_no"), F.col("item_id").alias("prod_num"),
+        F.col("oe_line_number").alias("line_no"), F.col("item_id").alias("prod_num"),
         F.col("item_desc").alias("prod_desc"), F.col("product_group_id").alias("prod_group"),
         "unit_of_measure", F.col("qty_requested").alias("qty_ordered"), "qty_shipped", "unit_price",
         "extended_price", (F.col("extended_price") - F.col("cogs_amount")).alias("profit_amount"),
@@ -62,7 +61,9 @@ def sales_lines_a(invoice_line: DataFrame, oe_line: DataFrame, locations: DataFr
         F.col("front_counter").alias("trans_type"),
         decode_labels("front_counter", TRANS_DESC).alias("trans_desc"),
         "order_date", "ship_date", "required_date")
-    return conform(out, SALES_COLUMNS).distinct()
+    # With the line number still a number, distinct keeps to the join's partitioning.
+    numbered = SALES_COLUMNS.replace("line_no string", "line_no bigint")
+    return conform(conform(out, numbered).distinct(), SALES_COLUMNS)
 
 
 def _dec4(c):

@@ -13,6 +13,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Dimensions up to this size are broadcast, larger ones shuffled.
+    "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.ui.enabled": "false",
@@ -41,11 +43,8 @@ def build_session(master: str | None = None, app_name: str = "erpflow",
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in settings.items():
-        if not key.startswith("spark.ui") and not key.startswith("spark.driver"):
-            try:
-                spark.conf.set(key, value)
-            except Exception:
-                pass
+        if spark.conf.isModifiable(key):  # the others are fixed when the session starts
+            spark.conf.set(key, value)
     return spark
 
 

@@ -84,11 +84,6 @@ def csv_report(df: DataFrame, path: str) -> str:
 
 
 # ---------------------------------------------------------------- Parquet
-def rebuild_table(df: DataFrame, path: str) -> None:
-    """Drop and re-create a table from a query (``CREATE TABLE AS``)."""
-    df.write.mode("overwrite").parquet(path)
-
-
 def append_rows(df: DataFrame, path: str, columns: list[str] | None = None) -> None:
     """Insert-select: append rows, optionally conformed to a column list first."""
     if columns is not None:
@@ -96,20 +91,17 @@ def append_rows(df: DataFrame, path: str, columns: list[str] | None = None) -> N
     df.write.mode("append").parquet(path)
 
 
-def truncate_reload(df: DataFrame, path: str, target_schema: StructType | None = None) -> None:
-    """Replace the rows of a table and keep its schema.
+def truncate_reload(df: DataFrame, table: VersionedTable) -> DataFrame:
+    """Replace the rows of a table, keep its schema and return its new state.
 
     When the table exists its schema wins: columns are taken by name and cast
-    to the stored types.
+    to the stored types.  Readers see the old rows until the new ones are all
+    written, so a failed reload changes nothing.
     """
-    spark = df.sparkSession
-    if target_schema is None and path_exists(spark, path):
-        target_schema = spark.read.parquet(path).schema
-    if target_schema is not None:
-        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in target_schema.fields])
-    staged = f"{path.rstrip('/')}__reload"
-    df.write.mode("overwrite").parquet(staged)
-    spark.read.parquet(staged).write.mode("overwrite").parquet(path)
+    if table.exists():
+        df = df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in table.read().schema.fields])
+    table.write(df)
+    return table.read()
 
 
 def publish(df: DataFrame, targets: list[str]) -> DataFrame:

@@ -17,6 +17,8 @@ and their per-batch writes are idempotent when a batch is replayed.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -79,6 +81,15 @@ def read_staging(spark: SparkSession, staging: str) -> DataFrame:
     return spark.read.schema(FEED_STAGING_COLUMNS).parquet(staging)
 
 
+def with_kept_rows(batch: DataFrame, use: Callable[[DataFrame], None]) -> None:
+    """Keep a micro-batch's rows while ``use`` reads them several times, instead of computing each time anew."""
+    batch.persist()
+    try:
+        use(batch)
+    finally:
+        batch.unpersist()
+
+
 def _stamp(arrived: str = "arrived_at", name: str = "file_name"):
     return F.struct(F.col(arrived).alias("a"), F.col(name).alias("f"))
 
@@ -118,11 +129,11 @@ def apply_branch_files(batch: DataFrame, target: str, batch_id: int) -> None:
 
 
 def branch_stock_stream(spark: SparkSession, landing: str, target: str, checkpoint: str,
-                        max_files_per_trigger: int | None = 1, null_value: str | None = None) -> DataFrame:
+                        max_files_per_trigger: int | None = None, null_value: str | None = None) -> DataFrame:
     """Run the per-branch upsert over all landed files; return the target's rows."""
     rows = read_feed_stream(spark, landing, max_files_per_trigger, null_value)
     query = (rows.writeStream.option("checkpointLocation", checkpoint).trigger(availableNow=True)
-             .foreachBatch(lambda df, batch_id: apply_branch_files(df, target, batch_id)).start())
+             .foreachBatch(lambda df, batch_id: with_kept_rows(df, lambda kept: apply_branch_files(kept, target, batch_id))).start())
     query.awaitTermination()
     return read_branch_stock(spark, target)
 
@@ -219,7 +230,8 @@ def pick_ship_stream(spark: SparkSession, source: str, results: str, checkpoint:
     totals = pick_ship_totals(pick_ship_events(reader.parquet(source)))
     query = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
              .trigger(availableNow=True)
-             .foreachBatch(lambda df, batch_id: upsert_line_totals(df, results, batch_id, buckets)).start())
+             .foreachBatch(lambda df, batch_id: with_kept_rows(
+                 df, lambda kept: upsert_line_totals(kept, results, batch_id, buckets))).start())
     query.awaitTermination()
     return read_line_totals(spark, results)
 

@@ -13,10 +13,12 @@ from erpflow.functions.rules import fill_by_lookup, fill_by_prefix_rules
 from erpflow.operators.allocation import allocate_quantities
 from erpflow.operators.incremental import (delete_where, replace_by_key, replace_by_key_distinct,
                                            replace_by_key_single, replace_month)
-from erpflow.operators.joins import any_key_join, small_side
+from erpflow.operators.joins import any_key_join
 from erpflow.operators.reshape import top_per_group
 from erpflow.operators.scan import running_total
+from erpflow.plans.purchasing import purchase_lines_a
 from erpflow.plans.receiving import receiving_ledger
+from erpflow.sources.tables import Tables
 
 from builders import table
 
@@ -110,12 +112,14 @@ def test_any_key_join_keeps_every_match(spark):
     assert got == [(1, "one"), (1, "two"), (5, "five"), (10, "ten")]
 
 
-def test_small_side_broadcasts_only_below_the_bound(spark):
-    small = spark.range(10)
-    assert "ResolvedHint" in small_side(small, 100)._jdf.queryExecution().analyzed().toString() or \
-        "broadcast" in small_side(small, 100)._jdf.queryExecution().analyzed().toString().lower()
-    big = small_side(spark.range(1000), 100)
-    assert "broadcast" not in big._jdf.queryExecution().analyzed().toString().lower()
+def test_planning_a_join_with_dimensions_starts_no_job(spark, small_root):
+    tables, tracker = Tables(spark, small_root), spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("planning", "plans only")
+    try:
+        purchase_lines_a(tables.po_line, tables.inv_mast, tables.locations)
+        assert not tracker.getJobIdsForGroup("planning")
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
 
 
 # ------------------------------------------------------------- running totals

@@ -6,10 +6,11 @@ import glob
 import os
 import tempfile
 
+import pytest
 from pyspark.sql import functions as F
 
 from erpflow.plans.invoices import b_order_hdr_typed
-from erpflow.sources.io import append_rows, archive_year, csv_report, csv_scan, truncate_reload
+from erpflow.sources.io import VersionedTable, append_rows, archive_year, csv_report, csv_scan, truncate_reload
 
 from builders import table
 
@@ -36,10 +37,12 @@ def test_csv_report_keeps_blanks_in_values(spark):
 
 
 def test_truncate_reload_keeps_the_stored_schema(spark):
-    path = os.path.join(scratch(), "ledger")
-    spark.createDataFrame([(1, "a")], "id bigint, tag string").write.parquet(path)
-    truncate_reload(spark.createDataFrame([("7", "b", "extra")], "id string, tag string, other string"), path)
-    back = spark.read.parquet(path)
+    table = VersionedTable(spark, os.path.join(scratch(), "ledger"))
+    table.write(spark.createDataFrame([(1, "a")], "id bigint, tag string"))
+    with pytest.raises(Exception, match="made up"):
+        truncate_reload(spark.sql("SELECT raise_error('made up') AS id, 'b' AS tag"), table)
+    assert [tuple(r) for r in table.read().collect()] == [(1, "a")]
+    back = truncate_reload(spark.createDataFrame([("7", "b", "extra")], "id string, tag string, other string"), table)
     assert [(f.name, f.dataType.simpleString()) for f in back.schema.fields] == [("id", "bigint"), ("tag", "string")]
     assert [tuple(r) for r in back.collect()] == [(7, "b")]
 
