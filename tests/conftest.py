@@ -19,7 +19,7 @@ def spark():
     session = build_session(master="local[8]", app_name="erpflow-tests", shuffle_partitions=8,
                             conf={"spark.driver.memory": "8g"})
     if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="erpflow-ckpt-"))
+        session.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="erpflow-ckpt-"))
     session.sparkContext.setLogLevel("ERROR")
     yield session
 
