@@ -5,21 +5,25 @@ layers, inter-location transfers and their lanes, and the monthly job."""
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.functions.columns import concat_text, first_non_blank, normalize_id
-from erpflow.functions.dates import as_date, calendar_filter, month_start
+from erpflow.functions.columns import blank_to_zero, concat_text, first_non_blank, key_prefix, normalize_id
+from erpflow.functions.dates import as_date, calendar_filter, month_start, strict_date
 from erpflow.operators.joins import period_join, role_join
 from erpflow.operators.reshape import conform, layer_count, layer_mean, round_half_up
-from erpflow.plans.sales import sales_lines_a
+from erpflow.plans.common import B_COMPANY, sql_b_date, sql_b_qty
+from erpflow.plans.sales import sales_lines_a, sales_lines_b, sales_lines_b_sql
 from erpflow.session import job_folder
 from erpflow.sources.io import publish, write_partitions
 from erpflow.sources.tables import Tables
 
 # Default run date of the monthly job: mid-month, inside the extracts' range.
 INVENTORY_AS_OF = "2021-09-15"
+# Warehouses of source B that hold no stock of their own.
+B_NO_STOCK = ("", "13F")
 
 SNAPSHOT_COLUMNS = (
     "erp string, location_id string, location_name string, item_group string, item_id string, "
@@ -27,6 +31,11 @@ SNAPSHOT_COLUMNS = (
     "qty_on_hand double, qty_allocated double, qty_available double, trans_date date"
 )
 POSITION_COLUMNS = SNAPSHOT_COLUMNS + ", qty_sold double, qty_received double"
+POSITION_B_COLUMNS = (
+    "erp string, whse_num string, whse_desc string, prod_category string, prod_num string, prod_desc string, "
+    "vend_prod_num string, phy_uom_cnt string, avg_cost decimal(19,4), qty_on_hand double, qty_allocated double, "
+    "qty_available double, trans_date date, qty_sold double, qty_received double"
+)
 REFRESH_COLUMNS = ("location_id string, item_id string, qty_on_hand double, qty_available double, "
                    "trans_date date, qty_sold double, qty_received double")
 TRANSFER_COLUMNS = (
@@ -82,40 +91,56 @@ def inventory_snapshot_a(inv_loc: DataFrame, inv_mast: DataFrame, locations: Dat
     return conform(out, SNAPSHOT_COLUMNS).distinct()
 
 
-def inventory_snapshot_b(whse_stock: DataFrame, product: DataFrame, category: DataFrame,
-                         warehouse: DataFrame, committed: DataFrame, vendor_part: DataFrame,
-                         as_of, company: str = "001", excluded_warehouses=("", "13F")) -> DataFrame:
-    """Stock per B warehouse and product with non-zero on hand.
+def inventory_snapshot_b(whse_stock: DataFrame, vendor_part: DataFrame, as_of, company: str,
+                         excluded_warehouses: Sequence[str]) -> DataFrame:
+    """Stock per warehouse and product of one B company, where anything is on hand.
 
-    Allocated is sales picks plus transfer picks, 0 if either is missing.
-    The vendor is the first non-blank of last year's, this year's and the
-    first acquisition vendor; its part number is '' when unknown.
+    Quantities are text: '' is 0, anything else that is no number NULL.
+    Allocated is sales picks plus transfer picks, 0 if either is missing.  The
+    vendor is the first non-blank of last year's, this year's and the first
+    one; its part number is '' when unknown.  Repeated stock rows count once.
     """
-    ws = whse_stock.filter((F.col("CO_NUM") == company)
-                           & (F.col("ONHAND").try_cast("double") != 0)
-                           & ~F.col("WHSE_NUM").isin(list(excluded_warehouses)))
-    ws = ws.withColumn("__vend", first_non_blank("FST_ACQ_VNM_PY", "FST_ACQ_VNM_CY", "FST_ACQ_VNUM"))
-    p = product.select("CO_NUM", "PROD_NUM", "PLINE_NUM",
-                       concat_text("PROD_DESC1", F.lit(" "), "PROD_DESC2").alias("__desc"))
-    ca = category.select("CO_NUM", "PLINE_NUM", "PLINE_DESC")
-    wa = warehouse.select(F.left("ID", F.lit(3)).alias("CO_NUM"), "WHSE_NUM", "WHSE_DESC")
-    pp = committed.select("CO_NUM", "WHSE_NUM", "PROD_NUM",
-                          F.coalesce(F.col("QPSO_TOT").try_cast("double") + F.col("QPST_TOT").try_cast("double"),
-                                     F.lit(0.0)).alias("__alloc"))
-    pv = vendor_part.select("CO_NUM", F.col("VEND_NUM").alias("__vend"), "WHSE_NUM", "PROD_NUM", "VPROD_NUM")
-    j = (ws.join(p, ["CO_NUM", "PROD_NUM"], "left").join(ca, ["CO_NUM", "PLINE_NUM"], "left")
-         .join(wa, ["CO_NUM", "WHSE_NUM"], "left")
-         .join(pp, ["CO_NUM", "WHSE_NUM", "PROD_NUM"], "left")
-         .join(pv, ["CO_NUM", "__vend", "WHSE_NUM", "PROD_NUM"], "left"))
-    on_hand = F.col("ONHAND").try_cast("double")
-    out = j.select(
+    on_hand = blank_to_zero("ONHAND", "double")
+    picks = F.coalesce(blank_to_zero("QPSO_TOT", "double") + blank_to_zero("QPST_TOT", "double"), F.lit(0.0))
+    stock = whse_stock.where((F.col("CO_NUM") == company) & ~F.col("WHSE_NUM").isin(list(excluded_warehouses)) & (on_hand != 0)).distinct()
+    stock = stock.withColumns({"vendor": first_non_blank("FST_ACQ_VNM_PY", "FST_ACQ_VNM_CY", "FST_ACQ_VNUM"),
+                               "on_hand": on_hand, "allocated": picks})
+    part_numbers = vendor_part.where(F.col("CO_NUM") == company).select(
+        F.col("VEND_NUM").alias("vendor"), "WHSE_NUM", "PROD_NUM", "VPROD_NUM").distinct()
+    return conform(stock.join(part_numbers, ["vendor", "WHSE_NUM", "PROD_NUM"], "left").select(
         F.lit("B").alias("erp"), F.col("WHSE_NUM").alias("location_id"), F.col("WHSE_DESC").alias("location_name"),
         F.col("PLINE_DESC").alias("item_group"), F.col("PROD_NUM").alias("item_id"),
-        F.col("__desc").alias("item_desc"), F.coalesce("VPROD_NUM", F.lit("")).alias("supplier_part_no"),
-        F.col("PHY_UOM_CNT").alias("unit_of_measure"), F.col("AVG_COST").alias("avg_fifo_cost"),
-        on_hand.alias("qty_on_hand"), F.col("__alloc").alias("qty_allocated"),
-        (on_hand - F.col("__alloc")).alias("qty_available"), month_start(as_date(as_of)).alias("trans_date"))
-    return conform(out, SNAPSHOT_COLUMNS).distinct()
+        concat_text("PROD_DESC1", F.lit(" "), "PROD_DESC2").alias("item_desc"),
+        F.coalesce("VPROD_NUM", F.lit("")).alias("supplier_part_no"), F.col("PHY_UOM_CNT").alias("unit_of_measure"),
+        F.col("AVG_COST").alias("avg_fifo_cost"), F.col("on_hand").alias("qty_on_hand"),
+        F.col("allocated").alias("qty_allocated"), (F.col("on_hand") - F.col("allocated")).alias("qty_available"),
+        month_start(as_date(as_of)).alias("trans_date")), SNAPSHOT_COLUMNS)
+
+
+def inventory_position_b(snapshot: DataFrame, sales_b: DataFrame, po_hdr: DataFrame, po_line: DataFrame,
+                         month: tuple[str, str], company: str) -> DataFrame:
+    """B stock with the quantities sold and received in ``month`` (first day, first day of the next), 0 if none.
+
+    A purchase line belongs to the header before the '!' of its ID and was
+    received on that header's date, read as written.  Repeated lines count
+    once.  Both totals are aggregated before they meet the stock.
+    """
+    place = ["location_id", "item_id"]
+    sold = (sales_b.where(calendar_filter("invoice_date", *month))
+            .groupBy(F.col("sales_location_id").alias("location_id"), F.col("prod_num").alias("item_id"))
+            .agg(F.sum(F.col("qty_ordered").cast("decimal(19,4)")).alias("qty_sold")))
+    arrived = po_hdr.where((F.col("CO_NUM") == company) & calendar_filter(strict_date("REC_DATE").cast("timestamp_ntz"), *month))
+    received = (po_line.distinct().withColumn("order", key_prefix("ID", sep="!"))
+                .join(arrived.select(F.col("ID").alias("order")), "order", "left_semi")
+                .groupBy(F.col("WHSE_NUM").alias("location_id"), F.col("PROD_NUM").alias("item_id"))
+                .agg(F.sum(blank_to_zero("REC_QTY")).alias("qty_received")))
+    zero = F.lit(0)
+    return conform(snapshot.join(sold, place, "left").join(received, place, "left").select(
+        "erp", F.col("location_id").alias("whse_num"), F.col("location_name").alias("whse_desc"),
+        F.col("item_group").alias("prod_category"), F.col("item_id").alias("prod_num"), F.col("item_desc").alias("prod_desc"),
+        F.col("supplier_part_no").alias("vend_prod_num"), F.col("unit_of_measure").alias("phy_uom_cnt"),
+        F.col("avg_fifo_cost").alias("avg_cost"), "qty_on_hand", "qty_allocated", "qty_available", "trans_date",
+        F.coalesce("qty_sold", zero).alias("qty_sold"), F.coalesce("qty_received", zero).alias("qty_received")), POSITION_B_COLUMNS)
 
 
 def inventory_backfill(legacy: DataFrame, inv_mast: DataFrame, inv_loc: DataFrame, locations: DataFrame,
@@ -271,6 +296,18 @@ def run_inventory_position(spark: SparkSession, root: str) -> DataFrame:
                               months=month_window(INVENTORY_AS_OF))
 
 
+def run_inventory_snapshot_b(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    return inventory_snapshot_b(t.b_whse_stock, t.b_vendor_part, INVENTORY_AS_OF, B_COMPANY, B_NO_STOCK)
+
+
+def run_b_inventory_position(spark: SparkSession, root: str) -> DataFrame:
+    t = Tables(spark, root)
+    sales_b = sales_lines_b(t.b_order_line, t.b_order_hdr, as_of=None, lookback_days=None)
+    return inventory_position_b(run_inventory_snapshot_b(spark, root), sales_b, t.b_po_hdr, t.b_po_line,
+                                month_window(INVENTORY_AS_OF), B_COMPANY)
+
+
 def run_inventory_refresh(spark: SparkSession, root: str) -> DataFrame:
     return refresh_inventory(spark, Tables(spark, root), job_folder(spark, "inventory"))
 
@@ -344,6 +381,37 @@ LEFT JOIN recv ON recv.location_id = s.location_id AND recv.item_id = s.item_id
 
 INVENTORY_POSITION_SQL = inventory_position_sql()
 
+_B_VENDOR = ("CASE WHEN FST_ACQ_VNM_PY <> '' OR FST_ACQ_VNM_PY IS NULL THEN FST_ACQ_VNM_PY "
+             "WHEN FST_ACQ_VNM_CY <> '' OR FST_ACQ_VNM_CY IS NULL THEN FST_ACQ_VNM_CY ELSE FST_ACQ_VNUM END")
+
+INVENTORY_SNAPSHOT_B_SQL = f"""
+WITH s AS (SELECT DISTINCT *, {_B_VENDOR} AS vendor, {sql_b_qty('ONHAND', 'DOUBLE')} AS q,
+                  coalesce({sql_b_qty('QPSO_TOT', 'DOUBLE')} + {sql_b_qty('QPST_TOT', 'DOUBLE')}, 0) AS picks
+           FROM b_whse_stock WHERE CO_NUM = '{B_COMPANY}' AND WHSE_NUM NOT IN ('', '13F'))
+SELECT 'B' AS erp, s.WHSE_NUM AS location_id, WHSE_DESC AS location_name, PLINE_DESC AS item_group, s.PROD_NUM AS item_id,
+       coalesce(PROD_DESC1, '') || ' ' || coalesce(PROD_DESC2, '') AS item_desc, coalesce(v.VPROD_NUM, '') AS supplier_part_no,
+       PHY_UOM_CNT AS unit_of_measure, AVG_COST AS avg_fifo_cost, q AS qty_on_hand, picks AS qty_allocated,
+       q - picks AS qty_available, CAST(date_trunc('month', DATE '{INVENTORY_AS_OF}') AS DATE) AS trans_date
+FROM s LEFT JOIN (SELECT DISTINCT * FROM b_vendor_part) v
+  ON v.CO_NUM = s.CO_NUM AND v.VEND_NUM = s.vendor AND v.WHSE_NUM = s.WHSE_NUM AND v.PROD_NUM = s.PROD_NUM
+WHERE q <> 0"""
+
+B_INVENTORY_POSITION_SQL = f"""
+WITH sold AS (SELECT sales_location_id AS w, prod_num AS p, sum(CAST(qty_ordered AS DECIMAL(19,4))) AS q
+              FROM ({sales_lines_b_sql(None)}) b
+              WHERE date_trunc('month', invoice_date) = date_trunc('month', DATE '{INVENTORY_AS_OF}') GROUP BY 1, 2),
+received AS (SELECT WHSE_NUM AS w, PROD_NUM AS p, sum({sql_b_qty('REC_QTY')}) AS q FROM (SELECT DISTINCT * FROM b_po_line) l
+             WHERE strpos(ID, '!') > 0 AND split_part(ID, '!', 1) IN (
+                SELECT ID FROM b_po_hdr WHERE CO_NUM = '{B_COMPANY}' AND starts_with(REC_DATE, '{INVENTORY_AS_OF[:8]}'))
+             GROUP BY 1, 2)
+SELECT erp, location_id AS whse_num, location_name AS whse_desc, item_group AS prod_category, item_id AS prod_num,
+       item_desc AS prod_desc, supplier_part_no AS vend_prod_num, unit_of_measure AS phy_uom_cnt, avg_fifo_cost AS avg_cost,
+       qty_on_hand, qty_allocated, qty_available, trans_date, CAST(coalesce(sold.q, 0) AS DOUBLE) AS qty_sold,
+       CAST(coalesce(received.q, 0) AS DOUBLE) AS qty_received
+FROM ({INVENTORY_SNAPSHOT_B_SQL}) s
+LEFT JOIN sold ON sold.w = location_id AND sold.p = item_id
+LEFT JOIN received ON received.w = location_id AND received.p = item_id"""
+
 INVENTORY_REFRESH_SQL = (f"SELECT location_id, item_id, qty_on_hand, qty_available, trans_date, qty_sold, "
                          f"qty_received FROM ({INVENTORY_POSITION_SQL}) p")
 

@@ -7,8 +7,8 @@ from decimal import Decimal
 from pyspark.sql import functions as F
 
 from erpflow.plans.fulfilment import fulfilment_timeline
-from erpflow.plans.inventory import (inventory_backfill, inventory_snapshot_b, inventory_transfers,
-                                     transfer_lanes)
+from erpflow.plans.inventory import (inventory_backfill, inventory_position_b, inventory_snapshot_b,
+                                     inventory_transfers, transfer_lanes)
 from erpflow.plans.invoices import invoice_history_rebuild, invoices_merged
 from erpflow.plans.purchasing import primary_vendor, purchase_lines_a, purchase_lines_b, vendor_open_orders
 from erpflow.plans.reconciliation import item_cross_reference, item_exceptions
@@ -123,22 +123,41 @@ def test_purchase_buyer_without_domain_is_null(spark):
     assert len(out) == 1 and out[0].buyer is None and out[0].ext_price == Decimal("2.46900000")
 
 
+def b_stock(spark, *rows):
+    names = ("CO_NUM", "WHSE_NUM", "PROD_NUM", "WHSE_DESC", "PROD_DESC1", "PROD_DESC2", "PLINE_DESC", "PHY_UOM_CNT", "ONHAND",
+             "FST_ACQ_VNM_PY", "FST_ACQ_VNM_CY", "FST_ACQ_VNUM", "QPSO_TOT", "QPST_TOT")
+    return spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)).withColumn("AVG_COST", F.lit(Decimal("2.0000")))
+
+
+def b_parts(spark):
+    return spark.createDataFrame([("01", "V9", "01", "PRD-1", "VP-1")] * 2,
+                                 "CO_NUM string, VEND_NUM string, WHSE_NUM string, PROD_NUM string, VPROD_NUM string")
+
+
 def test_snapshot_b_allocation_and_vendor(spark):
-    ws = spark.createDataFrame([("001", "01", "PRD-1", "EA", Decimal(2), "10", "", "", "V9")],
-                               "CO_NUM string, WHSE_NUM string, PROD_NUM string, PHY_UOM_CNT string, "
-                               "AVG_COST decimal(19,4), ONHAND string, FST_ACQ_VNM_PY string, "
-                               "FST_ACQ_VNM_CY string, FST_ACQ_VNUM string")
-    product = spark.createDataFrame([("001", "PRD-1", "L1", "Pump", None)],
-                                    "CO_NUM string, PROD_NUM string, PLINE_NUM string, PROD_DESC1 string, PROD_DESC2 string")
-    cat = spark.createDataFrame([("001", "L1", "Pumps")], "CO_NUM string, PLINE_NUM string, PLINE_DESC string")
-    wh = spark.createDataFrame([("001-x", "01", "Main")], "ID string, WHSE_NUM string, WHSE_DESC string")
-    committed = spark.createDataFrame([("001", "01", "PRD-1", "3", None)],
-                                      "CO_NUM string, WHSE_NUM string, PROD_NUM string, QPSO_TOT string, QPST_TOT string")
-    vp = spark.createDataFrame([("001", "V9", "01", "PRD-1", "VP-1")],
-                               "CO_NUM string, VEND_NUM string, WHSE_NUM string, PROD_NUM string, VPROD_NUM string")
-    row = inventory_snapshot_b(ws, product, cat, wh, committed, vp, as_of="2021-09-15").first()
+    pump = ("01", "01", "PRD-1", "Main", "Pump", None, "Pumps", "EA", "10", "", "", "V9", "3", None)
+    stock = b_stock(spark, pump, pump, (*pump[:8], "", *pump[9:]), ("02", *pump[1:]), ("01", "13F", *pump[2:]),
+                    ("01", "01", "PRD-2", None, None, "Hose", None, "FT", "-7.50", None, "V9", "V9", "", "2"))
+    rows = {r.item_id: r for r in inventory_snapshot_b(stock, b_parts(spark), "2021-09-15", "01", ("", "13F")).collect()}
+    assert len(rows) == 2
+    row = rows["PRD-1"]
     assert (row.qty_allocated, row.qty_available, row.supplier_part_no, row.item_desc, row.location_name) == \
         (0.0, 10.0, "VP-1", "Pump ", "Main")
+    row = rows["PRD-2"]
+    assert (row.qty_allocated, row.qty_available, row.supplier_part_no, row.item_desc) == (2.0, -9.5, "", " Hose")
+
+
+def test_position_b_counts_the_month_only(spark):
+    stock = b_stock(spark, ("01", "01", "PRD-1", "Main", "Pump", "", "Pumps", "EA", "10", "V9", "", "", "0", "0"))
+    snapshot = inventory_snapshot_b(stock, b_parts(spark), "2021-09-15", "01", ("", "13F"))
+    sales = spark.sql("SELECT * FROM VALUES (timestamp_ntz'2021-09-30', 4D), (timestamp_ntz'2021-10-01', 9D), (NULL, 9D) "
+                      "AS s(invoice_date, qty_ordered)").withColumns({"sales_location_id": F.lit("01"), "prod_num": F.lit("PRD-1")})
+    orders = spark.createDataFrame([("01-1", "01", "2021-09-01")] * 2 + [("01-2", "01", "1210-10-11"), ("02-3", "02", "2021-09-02")],
+                                   "ID string, CO_NUM string, REC_DATE string")
+    lines = spark.createDataFrame([("01-1!1", "5.00"), ("01-1!1", "5.00"), ("01-1!2", ""), ("01-1!3", None), ("01-1", "7"), ("01-2!1", "7"), ("02-3!1", "7")],
+                                  "ID string, REC_QTY string").withColumns({"WHSE_NUM": F.lit("01"), "PROD_NUM": F.lit("PRD-1")})
+    row, = inventory_position_b(snapshot, sales, orders, lines, ("2021-09-01", "2021-10-01"), "01").collect()
+    assert (row.whse_num, row.prod_num, row.qty_sold, row.qty_received) == ("01", "PRD-1", 4.0, 5.0)
 
 
 def test_transfers_and_lanes(spark):
