@@ -15,7 +15,7 @@ from erpflow.sources.tables import read_table
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a lexicon learned from ``labels`` finds more likely toxic than not."""
+    """Drop the documents that a lexicon learned from ``labels`` rejects as toxic."""
     labels = read_table(spark, sf_dir, "labels").select("doc_id", F.col("toxic").alias("label"))
     return toxicity.drop_toxic(docs, toxicity.learn(docs, labels))
 

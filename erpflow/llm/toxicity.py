@@ -32,6 +32,8 @@ LOOK_ALIKES = dict(zip("авеіјкмнорсѕтухԁԛԝһοαβεικνρτ
 # Digits and signs that stand for letters; i, l and 1 are one letter, as they replace each other.
 STAND_INS = {"0": "o", "1": "i", "3": "e", "4": "a", "5": "s", "7": "t", "8": "b", "9": "g", "@": "a", "|": "i", "l": "i"}
 
+REJECTED = 0.3  # texts that score this much count as toxic
+
 
 @lru_cache(maxsize=1)
 def folding() -> dict[int, str]:
@@ -158,7 +160,7 @@ def score(docs: DataFrame, lexicon: Lexicon) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(run, "doc_id long, score double")
 
 
-def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = 0.5) -> DataFrame:
+def drop_toxic(docs: DataFrame, lexicon: Lexicon, threshold: float = REJECTED) -> DataFrame:
     """``docs`` without the rows whose text scores ``threshold`` or more; all columns pass through."""
     names = [f"c{i}" for i in range(len(docs.columns))]  # columns may differ in case only
     at = docs.columns.index("text")
@@ -176,4 +178,4 @@ def run_toxicity_scores(spark: SparkSession, root: str) -> DataFrame:
     docs, labels = read_table(spark, root, "documents"), read_table(spark, root, "labels")
     lexicon = learn(docs, labels.where(fold("doc_id", 4) != 2).select("doc_id", F.col("toxic").alias("label")))
     return score(docs, lexicon).select(
-        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+        "doc_id", (fold("doc_id", 4) == 2).alias("held_out"), "score", (F.col("score") >= REJECTED).cast("int").alias("predicted"))
