@@ -2,8 +2,8 @@
 
 The state holds, for every digest, the row that stays (the largest document
 id), where its content lies (file and row), and the size of its group; it never
-expires.  Equal digests are only a hint: every hit's full text is compared with
-the text at the kept locator, and rows that differ are grouped by their texts.
+expires.  Equal digests are only a hint: the full texts of all hits are compared,
+and rows that differ in spite of equal digests are grouped by their texts.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import stored
+from erpflow.llm.common import possibly_in, stored
 from erpflow.session import job_folder
 
 # State lies in RocksDB; its many small stores save changes only, and reserve no disk space ahead.
@@ -78,17 +78,16 @@ def deduplicate(spark: SparkSession, path: str, folder: str | None = None, diges
     groups = track_groups(keyed(arriving, digest).drop("text"), folder)
     rows = keyed(source, digest)
 
-    # Compare every hit's full text with the text that stays.
-    several = stored(groups.where("group_size > 1"), "dedup-groups")
-    members = rows.join(several, "digest")
-    kept_texts = members.where(F.col("place") == F.col("keeper.place")).select("digest", F.col("text").alias("kept_text"))
-    clashes = stored(members.join(kept_texts, "digest").where("text != kept_text").select("digest").distinct(), "dedup-clashes")
-
-    told_apart = rows.join(clashes, "digest", "left_semi").groupBy("digest", "text").agg(
-        F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("group_size"))
-    alike = rows.join(clashes, "digest", "left_anti").join(groups, "digest")
-    split = rows.join(told_apart, ["digest", "text"])
-    return alike.unionByName(split).select(
+    # Compare the full texts of all hits.  Equal ones combine within their task, and texts without copies stay where they are.
+    several = stored(groups.where("group_size > 1").select("digest"), "dedup-groups")
+    hits = rows.where(possibly_in(several, "digest")(F.col("digest"))).select("digest", "text").distinct()
+    clashes = stored(hits.groupBy("digest").count().where("count > 1").select("digest"), "dedup-clashes")
+    named = rows.join(groups, "digest")
+    if not clashes.isEmpty():
+        clashing = stored(rows.join(clashes, "digest", "left_semi"), "dedup-clashing")
+        told_apart = clashing.groupBy("digest", "text").agg(F.max(F.struct("doc_id", "place")).alias("keeper"), F.count("*").alias("group_size"))
+        named = named.join(clashes, "digest", "left_anti").unionByName(clashing.join(told_apart, ["digest", "text"]))
+    return named.select(
         "doc_id", F.col("keeper.doc_id").alias("keep_id"), "group_size", (F.col("place") == F.col("keeper.place")).alias("kept"), "text", "digest")
 
 
