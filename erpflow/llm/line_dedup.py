@@ -9,6 +9,8 @@ rounds shrink quickly and end when no longer run repeats.
 
 In every interval the earliest place stays.  The prefixes of all later places,
 joined where they touch or overlap, are the maximal repeated runs to delete.
+A long line, such as a paragraph, is a run by itself; short and blank lines,
+which recur by chance, only count together with a neighbour.
 """
 
 from __future__ import annotations
@@ -19,23 +21,34 @@ from pyspark.sql import functions as F
 from erpflow.llm.common import ROW, stored, with_row_key
 from erpflow.sources.tables import read_table
 
+LONG_WORDS = 20
+LONG_CHARS = 120  # about as long, for scripts that set no blanks between words
+
 
 def lines_of(text: str) -> Column:
     return F.split(text, "\n", -1)
 
 
+def is_long(line: str) -> Column:
+    """Whether a line has ``LONG_WORDS`` words or, without the blanks around it, ``LONG_CHARS`` characters."""
+    return F.col(line).rlike(rf"^\s*+(?:\S++\s++){{{LONG_WORDS - 1}}}\S") | (F.length(F.trim(line)) >= LONG_CHARS)
+
+
 def intervals(names: DataFrame) -> DataFrame:
     """Places whose name occurs more than once, with the earliest place of that name."""
     place = F.struct(*ROW, "line")
     groups = names.groupBy("name").agg(F.min(place).alias("first"), F.count("*").alias("n")).where("n > 1").drop("n")
-    return names.join(groups, "name").select("name", *ROW, "line", (place > F.col("first")).alias("later"))
+    return names.join(groups, "name").select(*names.columns, (place > F.col("first")).alias("later"))
 
 
 def repeated_runs(docs: DataFrame, shortest: int = 2) -> DataFrame:
-    """Maximal runs of at least ``shortest`` lines (a power of two) that occur earlier: row_id, variant, first_line, end_line."""
+    """Maximal runs that occur earlier: row_id, variant, first_line, end_line.
+
+    A run has at least ``shortest`` lines (a power of two), or is a long line.
+    """
     names = with_row_key(docs.select("doc_id", "text").where("text IS NOT NULL")).select(*ROW, F.posexplode(lines_of("text")).alias("line", "content"))
-    level = stored(intervals(names.select(*ROW, "line", F.xxhash64("content").alias("name"))), "line-names")
-    size, found = 1, []
+    level = stored(intervals(names.select(*ROW, "line", F.xxhash64("content").alias("name"), is_long("content").alias("long"))), "line-names")
+    size, found = 1, [level.where("later AND long").select(*ROW, "line", (F.col("line") + 1).alias("end"))]
     while not level.isEmpty():
         if size >= shortest:
             found.append(level.where("later").select(*ROW, "line", (F.col("line") + size).alias("end")))
@@ -43,8 +56,6 @@ def repeated_runs(docs: DataFrame, shortest: int = 2) -> DataFrame:
         doubled = level.select(*ROW, "line", "name", following.alias("next")).where("next IS NOT NULL")
         level = stored(intervals(doubled.select(*ROW, "line", F.xxhash64("name", "next").alias("name"))), "line-names")
         size *= 2
-    if not found:
-        return level.select(*ROW, F.col("line").alias("first_line"), F.col("line").alias("end_line"))
     prefixes = found[0]
     for more in found[1:]:
         prefixes = prefixes.unionByName(more)
@@ -59,6 +70,7 @@ def repeated_runs(docs: DataFrame, shortest: int = 2) -> DataFrame:
 def drop_repeated_runs(docs: DataFrame, shortest: int = 2) -> DataFrame:
     """``docs`` with later copies of repeated line runs cut out of ``text``, plus n_lines and n_removed.
 
+    A run is a long line or at least ``shortest`` lines of any length.
     Documents are ordered by id, one without an id first; runs are judged on the
     input, and may repeat within one document.  A document that only repeats
     earlier ones keeps its row, with an empty text.  Missing texts stay missing,

@@ -171,12 +171,14 @@ def test_runs_of_lines_that_occurred_earlier_are_cut(docs, rows, empty):
     first: dict = {}
     for row in sorted((r for r in rows if r[1] is not None), key=key):
         lines = row[1].split("\n")
-        for at in range(len(lines) - 1):
-            first.setdefault(tuple(lines[at:at + 2]), (*key(row), at))
+        for at in range(len(lines)):
+            for run in (lines[at:at + 1], lines[at:at + 2]):
+                first.setdefault(tuple(run), (*key(row), at))
     want = []
     for row in rows:
         lines = row[1].split("\n") if row[1] is not None else []
         gone = {at + k for at in range(len(lines) - 1) if first[tuple(lines[at:at + 2])] < (*key(row), at) for k in (0, 1)}
+        gone |= {at for at, line in enumerate(lines) if (len(line.split()) >= 20 or len(line.strip(" ")) >= 120) and first[line,] < (*key(row), at)}
         want.append(str((row[0], None if row[1] is None else "\n".join(x for k, x in enumerate(lines) if k not in gone), len(lines), len(gone))))
     cut = line_dedup.drop_repeated_runs(docs)
     assert cut.columns == [*docs.columns, "n_lines", "n_removed"]
@@ -184,6 +186,14 @@ def test_runs_of_lines_that_occurred_earlier_are_cut(docs, rows, empty):
     assert line_dedup.drop_repeated_runs(empty).count() == 0
 
 
+def test_a_long_line_is_cut_alone_and_a_short_one_only_with_a_neighbour(spark):
+    long, short, unspaced = words(90, 20), words(91, 19), "字" * 120
+    texts = [f"a\n{long}\n\n{short}\nb\n{unspaced}\nc", f"d\n{long}\ne\n\nf\n{short}\ng\n{unspaced}", f"{short}\nb\nh\n  {long}"]
+    cut = line_dedup.drop_repeated_runs(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"))
+    assert {r.doc_id: (r.text, r.n_removed) for r in cut.collect()} == {
+        0: (texts[0], 0), 1: (f"d\ne\n\nf\n{short}\ng", 2), 2: (f"h\n  {long}", 2)}
+
+
 @pytest.mark.parametrize("digest", [stream_dedup.sha256, lambda text: F.length(text).cast("string")])
 def test_exact_copies_even_if_digests_clash(spark, docs, rows, empty, tmp_path, digest):
     docs.write.parquet(f"{tmp_path}/docs")
