@@ -104,13 +104,17 @@ class WordIds(dict):
         self.plain = Tokenizer.from_file(path)
         self.plain.normalizer = normalizers.Sequence([])
         self.plain.pre_tokenizer = pre_tokenizers.ByteLevel(add_prefix_space=False, use_regex=False)
+        self.special = [t.content.lower() for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.dtype = "<u2" if self.tokenizer.get_vocab_size() <= 65536 else "<u4"
 
-    @staticmethod
-    def words(text: str) -> list[str]:
-        """The text's words; their case is folded where the tokenizer would fold it the same way."""
-        if not any(c in text for c in "Σİ"):
-            text = text.lower()
+    def words(self, text: str) -> list[str]:
+        """The text's words; their case is folded where the tokenizer would fold it the same way.
+
+        Special tokens are only found in their own case, so a text with the like of one stays as it is.
+        """
+        folded = text.lower()
+        if not any(c in text for c in "Σİ") and not any(t in folded for t in self.special):
+            text = folded
         # Python's split() also cuts at these four, which are no white space in Unicode.
         return WORD.findall(text) if any(c in text for c in "\x1c\x1d\x1e\x1f") else text.split()
 

@@ -93,6 +93,16 @@ def test_records_read_back_in_order_and_notice_damage(spark, docs, rows, empty,
         records.read_records(index, folder).collect()
 
 
+def test_special_tokens_count_in_their_own_case_only():
+    from tokenizers import Tokenizer
+
+    path = vocabulary("word_bpe_49k.json")
+    library, ids = Tokenizer.from_file(path), records.WordIds(path)
+    # Made-up texts with the names of special tokens in several cases.
+    made = ["The end <|ENDOFTEXT|> of It.", "x<|EndOfText|>Y <|endoftext|> Z", "<|STARTOFTEXT|>", "<|startoftext|>One, Two", "The end of It."]
+    assert [np.frombuffer(c, ids.dtype).tolist() for c in ids.encode(made, 2)] == [library.encode(t, add_special_tokens=False).ids + [2] for t in made]
+
+
 def test_masked_checksum_follows_its_definition():
     def plain(data: bytes) -> int:
         crc = 0xFFFFFFFF
