@@ -136,6 +136,7 @@ def mixed_documents(docs: DataFrame, **options) -> DataFrame:
 
 def run_source_mix(spark: SparkSession, root: str) -> DataFrame:
     """For every document, its size, its source's size and target, and the words that the mix takes from it."""
-    mix = schedule(read_table(spark, root, "documents"))
-    return (mix.groupBy("source", "begin", "doc_id", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
+    # Documents without words take no room, so equal ones begin at the same place; a number tells them apart.
+    mix = schedule(read_table(spark, root, "documents")).withColumn("wordless", F.when(F.col("size") == 0, F.monotonically_increasing_id()))
+    return (mix.groupBy("source", "begin", "doc_id", "wordless", "size", "source_size", "target").agg(F.sum("words").alias("taken"))
             .select("doc_id", "size", "source_size", "target", "taken"))

@@ -240,6 +240,15 @@ def test_mix_meets_its_targets(docs, rows, empty):
     assert mixing.schedule(empty).count() == mixing.mixed_documents(empty).count() == 0
 
 
+def test_mix_reports_every_row_even_if_repeated(spark, docs, rows, tmp_path):
+    repeated = [(4, None), (4, None), (5, ""), (5, ""), (None, None), (None, None), (None, " "), (9, "one two"), (9, "one two")]
+    more = spark.createDataFrame([(k, t, "s1", None, None, None, None) for k, t in repeated], docs.schema)
+    docs.unionByName(more).write.parquet(f"{tmp_path}/documents.parquet")
+    got = mixing.run_source_mix(spark, str(tmp_path)).collect()
+    want = [(r[0], len((r[1] or "").encode().split())) for r in [*rows, *repeated]]
+    assert sorted(str((r.doc_id, r["size"])) for r in got) == sorted(map(str, want))
+
+
 def test_excess_over_the_limit_is_shared_again():
     assert mixing.targets([10, 100, 100], [10, 1, 1]) == [30.0, 90.0, 90.0]
     assert mixing.targets([], []) == [] and mixing.targets([0, 0], [1, 2]) == [0.0, 0.0]
