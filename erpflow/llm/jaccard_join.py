@@ -25,7 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from erpflow.llm.common import LOWEST, ROW, gram_hashes, possibly_in, slices, split_words, stored, texts, with_row_key, word_hashes
+from erpflow.llm.common import ROW, gram_hashes, possibly_in, slices, split_words, stored, texts, with_row_key, word_hashes
 from erpflow.llm.graph import components
 from erpflow.sources.tables import read_table
 
@@ -149,36 +149,42 @@ class Region:
         return self.root
 
 
+def member_texts(groups: DataFrame, docs: DataFrame) -> DataFrame:
+    """part, set_id and text of every member (``groups``: row_id, variant, set_id, part)."""
+    wanted = with_row_key(docs.select("doc_id", "text")).where(possibly_in(groups, "row_id")(F.col("row_id")))
+    return groups.join(wanted, ROW).select("part", "set_id", "text")
+
+
 def links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
-    """Edges that connect the similar sets of each group (``groups``: row_id, set_id, part)."""
+    """Edges that connect the similar sets of each group (``groups``: row_id, variant, set_id, part)."""
     def run(table: pa.Table) -> pa.Table:
         ids, sets = [], {}
         for wanted, text in zip(table["set_id"].to_pylist(), table["text"].to_pylist()):
             if wanted not in sets:
                 grams = shingles(text or "")
-                if set_id(grams) == wanted:  # not another row with the same document id
+                if set_id(grams) == wanted:  # not another row with the same id and checksum
                     sets[wanted] = grams
         ids = sorted(sets)
         roots = Region([sets[i] for i in ids]).join() if ids else []
         pairs = [(i, ids[r]) for i, r in zip(ids, roots) if ids[r] != i]
         return pa.table({"a": pa.array([p[0] for p in pairs], pa.int64()), "b": pa.array([p[1] for p in pairs], pa.int64())})
 
-    wanted = with_row_key(docs.select("doc_id", "text")).where(possibly_in(groups, "row_id")(F.col("row_id")))
-    found = groups.join(wanted, "row_id").select("part", "set_id", "text")
-    return found.groupBy("part").applyInArrow(run, "a long, b long")
+    return member_texts(groups, docs).groupBy("part").applyInArrow(run, "a long, b long")
 
 
 def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shingle set of every row, and the component and smallest document id of every set."""
     sets = stored(shingle_sets(docs), "jaccard-sets")
     groups = components(touching_regions(sets)).withColumnsRenamed({"node": "set_id", "component": "part"})
-    firsts = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"))
+    # The row that a set's text is read from has an id if any has, as rows without one may be many.
+    firsts = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW)).alias("row"))
     members = stored(groups.join(firsts, "set_id"), "jaccard-groups")
     # A large group is cut into blocks, and every two blocks meet in a task of their own.
     blocks = members.groupBy("part").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
     dealt = members.join(blocks, "part").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
-        F.coalesce("doc_id", F.lit(LOWEST)).alias("row_id"), "set_id", "part", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select("row_id", "set_id", F.struct("part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
+        "row.row_id", "row.variant", "set_id", "part", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    dealt = dealt.select(*ROW, "set_id", F.struct("part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
     linked = components(links_within(dealt, docs)).withColumnsRenamed({"node": "set_id"})
     return sets, firsts.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
 

@@ -170,6 +170,14 @@ def test_pivots_split_regions_without_losing_links():
     assert len(set(zip(roots, plain))) == len(set(roots)) == len(set(plain))
 
 
+def test_similar_documents_without_ids_meet_only_their_own_texts(spark):
+    made = [words(200 + k // 2, 60) + " end" * (k % 2) for k in range(40)]
+    unnamed = spark.createDataFrame([(None, t) for t in made], "doc_id long, text string")
+    groups = jaccard_join.shingle_sets(unnamed).select("row_id", "variant", "set_id", F.lit(0).alias("part"))
+    assert sorted(r.text for r in jaccard_join.member_texts(groups, unnamed).collect()) == sorted(made)
+    assert jaccard_join.keep_one_of_each(unnamed).count() == 20
+
+
 def test_components_of_a_chain_and_a_star(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(20)] + [(100, k) for k in range(101, 130)] + [(7, 7)], "a long, b long")
     found = {r.node: r.component for r in components(edges).collect()}
