@@ -87,7 +87,10 @@ def word_counts(docs: DataFrame) -> DataFrame:
 def vocabulary_of(counts: DataFrame, size: int) -> Vocabulary:
     """Totals, the end and the ``size`` commonest words of ``word_counts``."""
     total, distinct, ends = counts.agg(F.sum("n"), F.count("n"), F.sum(F.when(F.length("word") == 0, F.col("n")))).first()
-    top = counts.where(F.length("word") > 0).orderBy(F.desc("n"), "word").limit(size).toArrow()
+    # Only words in the size range that holds the commonest ones are sorted, however many partitions there are.
+    ranges = counts.groupBy(F.floor(F.log2("n")).alias("power")).count().orderBy(F.desc("power")).collect()
+    least = next((r["power"] for r, reached in zip(ranges, np.cumsum([r["count"] for r in ranges])) if reached > size), 0)
+    top = (counts.where((F.length("word") > 0) & (F.col("n") >= 2 ** least)).orderBy(F.desc("n"), "word").limit(size).toArrow())
     return Vocabulary(total or 0, distinct, [END, *top["word"].to_pylist()], np.array([ends or 0, *top["n"].to_pylist()], float))
 
 

@@ -117,7 +117,7 @@ def test_whitening_equals_a_direct_computation(spark):
     rng = np.random.default_rng(2)
     points = [[float(v) for v in p] for p in rng.normal(0, 1, (60, 5)) * [3, 2, 1, 0.5, 0]]
     points += [points[0]] * 40  # one vector makes up a large part of the rows
-    odd = [None, [], [1.0, None, 0, 0, 0], [float("nan")] * 5, [float("inf"), 0, 0, 0, 0], [1.0, 2.0]]
+    odd = [None, [], [1.0, None, 0.0, 0.0, 0.0], [float("nan")] * 5, [float("inf"), 0.0, 0.0, 0.0, 0.0], [1.0, 2.0]]
     table = spark.createDataFrame([(k, p, 1) for k, p in enumerate([*points, *odd])], "vec_id long, embedding array<double>, weight int").repartition(4)
     found = {(r.vec_id, r.component): r for r in whitening.whiten(table).collect()}
     x = np.floor(64 * np.array(points)).astype(int) + 1_000_000
