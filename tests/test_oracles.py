@@ -6,13 +6,14 @@ from __future__ import annotations
 
 import pytest
 
-from erpflow.plans import (fulfilment, inventory, invoices, purchasing, receiving, reconciliation, refresh,
-                           sales)
+from erpflow.plans import (fulfilment, inventory, invoices, orders, planning, purchasing, receiving, reconciliation,
+                           refresh, sales, stock_history, vendors)
 from erpflow.streaming import feeds
 
 from oracle import assert_matches_sql
 
-MODULES = [invoices, sales, purchasing, inventory, fulfilment, receiving, reconciliation, refresh, feeds]
+MODULES = [invoices, sales, purchasing, inventory, fulfilment, receiving, reconciliation, refresh, feeds, orders, planning,
+           stock_history, vendors]
 ORDERED = {"top_invoices", "receiving_bin_stock"}
 
 
