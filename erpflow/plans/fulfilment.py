@@ -17,12 +17,11 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.columns import parse_number, strip_domain
 from erpflow.functions.dates import lookback, month_start
-from erpflow.operators.incremental import replace_by_key
 from erpflow.operators.joins import changed_keys
 from erpflow.operators.reshape import conform, sequence_events
 from erpflow.plans.common import AS_OF, DOMAIN
 from erpflow.session import job_folder
-from erpflow.sources.io import VersionedTable
+from erpflow.sources.monthly import MonthlyTable
 from erpflow.sources.tables import Tables
 
 PICK = "qty_on_pick_tickets"
@@ -155,11 +154,13 @@ def fulfilment_timeline(oe_line: DataFrame, audit_trail: DataFrame, oe_pick_tick
     return conform(j, TIMELINE_COLUMNS)
 
 
-def refresh_fulfilment(history: VersionedTable, tables: Tables, as_of=AS_OF, lookback_days: int = 30) -> DataFrame:
-    """Replace every order of the new timeline batch in the stored timeline history."""
-    batch = fulfilment_timeline(tables.oe_line, tables.audit_trail, tables.oe_pick_ticket, as_of, lookback_days)
-    current = history.read(schema=TIMELINE_COLUMNS)
-    history.write(replace_by_key(current, batch, ["order_no"]))
+def timeline_history(spark: SparkSession, path: str) -> MonthlyTable:
+    return MonthlyTable(spark, path, TIMELINE_COLUMNS, F.col("order_date"))
+
+
+def refresh_fulfilment(history: MonthlyTable, tables: Tables, as_of=AS_OF, lookback_days: int = 30) -> DataFrame:
+    """Replace every order of the new timeline batch in the stored history, in the months of those orders."""
+    history.replace_by_key(fulfilment_timeline(tables.oe_line, tables.audit_trail, tables.oe_pick_ticket, as_of, lookback_days), ["order_no"])
     return history.read()
 
 
@@ -194,7 +195,7 @@ def run_fulfilment_timeline(spark: SparkSession, root: str) -> DataFrame:
 def run_fulfilment_refresh(spark: SparkSession, root: str, as_of=AS_OF, lookback_days: int = 30) -> DataFrame:
     """First run one lookback earlier, then the incremental run at ``as_of``."""
     t = Tables(spark, root)
-    history = VersionedTable(spark, job_folder(spark, "fulfilment_history"))
+    history = timeline_history(spark, job_folder(spark, "fulfilment_history"))
     earlier = (dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)).isoformat(sep=" ")
     refresh_fulfilment(history, t, earlier, lookback_days)
     return refresh_fulfilment(history, t, as_of, lookback_days)

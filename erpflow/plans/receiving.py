@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 
 from erpflow.functions.dates import as_timestamp, month_start
 from erpflow.operators.allocation import allocate_quantities, allocation_totals
-from erpflow.operators.incremental import replace_by_key
+from erpflow.operators.joins import changed_keys
 from erpflow.operators.reshape import conform
 from erpflow.operators.scan import running_total
 from erpflow.plans.common import AS_OF, RECEIVING_SINCE
 from erpflow.session import job_folder
 from erpflow.sources.io import VersionedTable, truncate_reload
+from erpflow.sources.monthly import MonthlyTable
 from erpflow.sources.tables import Tables
 
 BIN_TRANSACTION_COLUMNS = (
@@ -150,11 +151,27 @@ def allocation_balance_check(transactions: DataFrame, since=RECEIVING_SINCE) ->
                         "issued decimal(29,4), matched decimal(29,4), balanced boolean")
 
 
-def refresh_receiving(history: VersionedTable, batch: DataFrame, ledger_path: str, since=RECEIVING_SINCE) -> DataFrame:
-    """Merge a movement batch into history by transaction number, then truncate
-    and reload the ledger table (its schema is kept)."""
-    current = history.read(schema=BIN_TRANSACTION_COLUMNS)
-    history.write(replace_by_key(current, batch, ["transaction_number"]))
+def whole_transactions(transactions: DataFrame, as_of=AS_OF, lookback_days: int = 30) -> DataFrame:
+    """Movements up to ``as_of`` of every transaction that moved something in the lookback window, older ones included."""
+    now = as_timestamp(as_of)
+    start = as_timestamp(dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days))
+    past = transactions.filter(F.col("date_created") <= now)
+    return changed_keys(past, past.filter(F.col("date_created") >= start), ["transaction_number"])
+
+
+def movement_history(spark: SparkSession, path: str) -> MonthlyTable:
+    return MonthlyTable(spark, path, BIN_TRANSACTION_COLUMNS, F.col("date_created"))
+
+
+def refresh_receiving(history: MonthlyTable, transactions: DataFrame, ledger_path: str, as_of=AS_OF, lookback_days: int = 30,
+                      since=RECEIVING_SINCE) -> DataFrame:
+    """Merge recent movements into history by transaction number, then truncate
+    and reload the ledger table (its schema is kept).
+
+    A transaction is replaced with all of its rows, so none that is older than
+    the window gets lost.
+    """
+    history.replace_by_key(whole_transactions(transactions, as_of, lookback_days), ["transaction_number"])
     ledger = receiving_ledger(history.read(), since)
     return truncate_reload(conform(ledger, REFRESH_LEDGER_COLUMNS), VersionedTable(history.spark, ledger_path))
 
@@ -195,14 +212,13 @@ def run_allocation_balance_check(spark: SparkSession, root: str) -> DataFrame:
 
 
 def run_receiving_refresh(spark: SparkSession, root: str, as_of=AS_OF, lookback_days: int = 30) -> DataFrame:
-    """First load: history before the lookback; then the batch of the lookback window."""
+    """First load: history before the lookback; then the transactions of the lookback window."""
     tx = transactions_at(spark, root)
     start = as_timestamp(dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days))
     base = job_folder(spark, "receiving")
-    history = VersionedTable(spark, f"{base}/movement_history")
+    history = movement_history(spark, f"{base}/movement_history")
     history.write(tx.filter(F.col("date_created") < start))
-    batch = tx.filter((F.col("date_created") >= start) & (F.col("date_created") <= as_timestamp(as_of)))
-    return refresh_receiving(history, batch, f"{base}/ledger")
+    return refresh_receiving(history, tx, f"{base}/ledger", as_of, lookback_days)
 
 
 # ------------------------------------------------------------- reference SQL (DuckDB)
@@ -296,15 +312,6 @@ SELECT g.site_id, g.warehouse_bin_location, g.invt_id, g.received, g.issued,
        coalesce(x.matched, 0) = least(g.received, g.issued) AS balanced
 FROM g LEFT JOIN x USING (site_id, warehouse_bin_location, invt_id)"""
 
-_REFRESH_START = "2021-09-01 00:00:00"
-# History before the lookback, less transactions the batch replaces, plus the batch.
-_MERGED_TX_SQL = f"""
-WITH tx AS ({_BIN_TX_SQL}),
-b AS (SELECT * FROM tx WHERE date_created >= TIMESTAMP '{_REFRESH_START}' AND date_created <= TIMESTAMP '{AS_OF}')
-SELECT * FROM tx WHERE date_created < TIMESTAMP '{_REFRESH_START}'
-  AND transaction_number NOT IN (SELECT transaction_number FROM b)
-UNION ALL SELECT * FROM b"""
-
 RECEIVING_REFRESH_SQL = f"""
 SELECT in_record_id, out_record_id, direction, warehouse_bin_location, invt_id, quantity, crtd_datetime, site_id
-FROM ({receiving_ledger_sql(source_sql=_MERGED_TX_SQL)}) l"""
+FROM ({receiving_ledger_sql(source_sql=_BIN_TX_SQL + f" AND d.date_created <= TIMESTAMP '{AS_OF}'")}) l"""

@@ -1,17 +1,19 @@
 """Incremental refresh jobs for invoices, sales and purchases.
 
 Each run takes the rows of a lookback window ending at ``as_of`` as the
-batch, merges it into per-source history by its document key (all history
-rows of a batch document go, the batch rows come in), rebuilds the merged
-reporting tables from the histories and publishes them to two locations.
-History states are versioned folders, so a failed run leaves the previous
-state readable and a rerun with the same ``as_of`` leaves every table as it
-was.  The first run loads everything dated before the window.
+batch and merges it into per-source history by its document key (all history
+rows of a batch document go, the batch rows come in).  Then it brings the
+merged reporting tables up to date in two locations.  Histories and reporting
+tables are stored by month, and only months that the batch or the rows it
+replaces fall in are computed and written again.  A rerun with the same
+``as_of`` leaves every table as it was.  The first run loads everything dated
+before the window.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,12 +21,13 @@ from pyspark.sql import functions as F
 from erpflow.functions.dates import as_date, as_timestamp, repair_dates
 from erpflow.operators.incremental import replace_by_key
 from erpflow.operators.reshape import conform
-from erpflow.plans.common import AS_OF, B_COMPANY, EXCLUDED_CUSTOMER, SALES_COLUMNS
-from erpflow.plans.invoices import invoices_by_management, invoices_merged, one_header_per_id
-from erpflow.plans.purchasing import PURCHASE_COLUMNS, purchase_lines_a, purchases_merged
+from erpflow.plans.common import AS_OF, B_COMPANY, EXCLUDED_CUSTOMER, INVOICE_COLUMNS, SALES_COLUMNS
+from erpflow.plans.invoices import MANAGEMENT_COLUMNS, invoices_by_management, invoices_merged, one_header_per_id
+from erpflow.plans.purchasing import PURCHASE_COLUMNS, PURCHASES_MERGED_COLUMNS, purchase_lines_a, purchases_merged
 from erpflow.plans.sales import B_SALES_COLUMNS, sales_lines_a, sales_lines_b, sales_merged
 from erpflow.session import job_folder
-from erpflow.sources.io import VersionedTable, publish, run_together
+from erpflow.sources.io import VersionedTable, run_together
+from erpflow.sources.monthly import MonthlyTable, publish_months
 from erpflow.sources.schemas import TABLE_SCHEMAS
 from erpflow.sources.tables import Tables
 
@@ -33,8 +36,8 @@ def window_start(as_of, lookback_days: int) -> str:
     return (dt.datetime.fromisoformat(str(as_of)) - dt.timedelta(days=lookback_days)).isoformat(sep=" ")
 
 
-def _publish_pair(df: DataFrame, base: str, name: str) -> DataFrame:
-    return publish(df, [f"{base}/reporting/{name}", f"{base}/shared/{name}"])
+def reporting_pair(spark: SparkSession, base: str, name: str, columns: str, date: str) -> list[MonthlyTable]:
+    return [MonthlyTable(spark, f"{base}/{place}/{name}", columns, F.col(date)) for place in ("reporting", "shared")]
 
 
 # ------------------------------------------------------------- invoices
@@ -57,49 +60,70 @@ def _b_dated(b_order_hdr: DataFrame, start=None, end=None) -> DataFrame:
     return b_order_hdr.filter(cond)
 
 
+def invoice_histories(spark: SparkSession, base: str) -> tuple[MonthlyTable, MonthlyTable]:
+    return (MonthlyTable(spark, f"{base}/history/invoice_lines_a", TABLE_SCHEMAS["invoice_line"], F.col("invoice_date")),
+            MonthlyTable(spark, f"{base}/history/invoice_headers_b", TABLE_SCHEMAS["b_order_hdr"], repair_dates("INV_DATE")))
+
+
+def mapping_changed(locations: DataFrame, used: VersionedTable) -> bool:
+    """Whether branches were mapped anew since the last run; keeps the mapping for the next one."""
+    same = used.exists() and used.read().exceptAll(locations).isEmpty() and locations.exceptAll(used.read()).isEmpty()
+    if not same:
+        used.write(locations)
+    return not same
+
+
 def refresh_invoices(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60,
                      excluded_customer: str | None = EXCLUDED_CUSTOMER) -> DataFrame:
     """Invoice job: A lines replaced by invoice_no, B headers by ID (one batch
-    row per ID); merged and management-mapped tables rebuilt and published."""
+    row per ID); merged and management-mapped tables brought up to date.  A
+    changed branch mapping applies to all months."""
     start = window_start(as_of, lookback_days)
-    a_hist = VersionedTable(spark, f"{base}/history/invoice_lines_a")
-    b_hist = VersionedTable(spark, f"{base}/history/invoice_headers_b")
-    a_batch = _a_dated(tables.invoice_line, start, as_of)
-    b_batch = one_header_per_id(_b_dated(tables.b_order_hdr, start, as_of))
-    a_new = replace_by_key(a_hist.read(TABLE_SCHEMAS["invoice_line"]), a_batch, ["invoice_no"])
-    b_new = replace_by_key(b_hist.read(TABLE_SCHEMAS["b_order_hdr"]), b_batch, ["ID"])
-    run_together(lambda: a_hist.write(a_new), lambda: b_hist.write(b_new))
-    merged = _publish_pair(invoices_merged(a_hist.read(), b_hist.read(), excluded_customer), base, "invoices")
-    return _publish_pair(invoices_by_management(merged, tables.locations), base, "invoices_by_management")
+    a_hist, b_hist = invoice_histories(spark, base)
+    a_months, b_months = run_together(
+        lambda: a_hist.replace_by_key(_a_dated(tables.invoice_line, start, as_of), ["invoice_no"]),
+        lambda: b_hist.replace_by_key(one_header_per_id(_b_dated(tables.b_order_hdr, start, as_of)), ["ID"]))
+    months = sorted({*a_months, *b_months})
+    merged = reporting_pair(spark, base, "invoices", INVOICE_COLUMNS, "invoice_date")
+    mapped = reporting_pair(spark, base, "invoices_by_management", MANAGEMENT_COLUMNS, "invoice_date")
+
+    def map_to_management() -> None:
+        remap = mapping_changed(tables.locations, VersionedTable(spark, f"{base}/history/branch_mapping"))
+        publish_months(lambda m: invoices_by_management(merged[0].read(m), tables.locations), mapped, None if remap else months)
+
+    publish_months(lambda m: invoices_merged(a_hist.read(m), b_hist.read(m), excluded_customer), merged, months, then=map_to_management)
+    return mapped[0].read()
 
 
 def first_invoice_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60) -> None:
     """Initial histories: every row dated before the first window."""
     start = window_start(as_of, lookback_days)
-    run_together(
-        lambda: VersionedTable(spark, f"{base}/history/invoice_lines_a").write(
-            tables.invoice_line.filter(F.col("invoice_date") < as_timestamp(start))),
-        lambda: VersionedTable(spark, f"{base}/history/invoice_headers_b").write(
-            one_header_per_id(tables.b_order_hdr.filter(repair_dates("INV_DATE") < as_date(start)))))
+    a_hist, b_hist = invoice_histories(spark, base)
+    run_together(lambda: a_hist.write(tables.invoice_line.filter(F.col("invoice_date") < as_timestamp(start))),
+                 lambda: b_hist.write(one_header_per_id(tables.b_order_hdr.filter(repair_dates("INV_DATE") < as_date(start)))))
 
 
 # ------------------------------------------------------------- sales
+def sales_histories(spark: SparkSession, base: str) -> tuple[MonthlyTable, MonthlyTable]:
+    return (MonthlyTable(spark, f"{base}/history/sales_a", SALES_COLUMNS, F.col("invoice_date")),
+            MonthlyTable(spark, f"{base}/history/sales_b", B_SALES_COLUMNS, F.col("invoice_date")))
+
+
 def refresh_sales(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60,
                   company: str = B_COMPANY) -> DataFrame:
     """Sales job: both sources' recent lines replace their invoices in per-source
-    history (B batch rows once each); the merged table is rebuilt and published."""
-    a_hist = VersionedTable(spark, f"{base}/history/sales_a")
-    b_hist = VersionedTable(spark, f"{base}/history/sales_b")
+    history (B batch rows once each); the merged table is brought up to date."""
+    a_hist, b_hist = sales_histories(spark, base)
     a_batch = sales_lines_a(tables.invoice_line, tables.oe_line, tables.locations, as_of, lookback_days)
     b_batch = sales_lines_b(tables.b_order_line, tables.b_order_hdr, str(as_of)[:10], lookback_days, company)
-    a_new = replace_by_key(a_hist.read(SALES_COLUMNS), a_batch, ["invoice_no"], skip_loaded_null_keys=True)
-    b_new = replace_by_key(b_hist.read(B_SALES_COLUMNS), b_batch, ["invoice_no"], skip_loaded_null_keys=True)
-    run_together(lambda: a_hist.write(a_new), lambda: b_hist.write(b_new))
+    merge = partial(replace_by_key, skip_loaded_null_keys=True)
+    a_months, b_months = run_together(lambda: a_hist.replace_by_key(a_batch, ["invoice_no"], merge),
+                                      lambda: b_hist.replace_by_key(b_batch, ["invoice_no"], merge))
     # Each history holds distinct lines (batches replace whole invoices and an
     # already stored NULL-invoice line is not added twice), and the sources
     # differ in company, so the union needs no distinct.
-    merged = sales_merged(a_hist.read(), b_hist.read())
-    return _publish_pair(merged, base, "sales")
+    return publish_months(lambda m: sales_merged(a_hist.read(m), b_hist.read(m)),
+                          reporting_pair(spark, base, "sales", SALES_COLUMNS, "invoice_date"), sorted({*a_months, *b_months}))
 
 
 def first_sales_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60,
@@ -107,9 +131,9 @@ def first_sales_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF
     start = window_start(as_of, lookback_days)
     a = sales_lines_a(tables.invoice_line, tables.oe_line, tables.locations, as_of=None, lookback_days=None)
     b = sales_lines_b(tables.b_order_line, tables.b_order_hdr, as_of=None, lookback_days=None, company=company)
-    run_together(
-        lambda: VersionedTable(spark, f"{base}/history/sales_a").write(a.filter(F.col("invoice_date") < as_timestamp(start))),
-        lambda: VersionedTable(spark, f"{base}/history/sales_b").write(b.filter(F.col("invoice_date") < as_timestamp(start))))
+    a_hist, b_hist = sales_histories(spark, base)
+    run_together(lambda: a_hist.write(a.filter(F.col("invoice_date") < as_timestamp(start))),
+                 lambda: b_hist.write(b.filter(F.col("invoice_date") < as_timestamp(start))))
 
 
 # ------------------------------------------------------------- purchases
@@ -117,21 +141,24 @@ PURCHASES_REFRESH_COLUMNS = ("company string, po_no bigint, line_no bigint, vend
                              "qty_ordered double, qty_received double, order_date date")
 
 
+def purchase_history(spark: SparkSession, base: str) -> MonthlyTable:
+    return MonthlyTable(spark, f"{base}/history/purchases_a", PURCHASE_COLUMNS, F.col("order_date"))
+
+
 def refresh_purchases(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60) -> DataFrame:
     """Purchasing job: recent A lines replace their whole purchase orders in history;
-    the merged purchases table is rebuilt and published."""
-    hist = VersionedTable(spark, f"{base}/history/purchases_a")
-    batch = purchase_lines_a(tables.po_line, tables.inv_mast, tables.locations, as_of, lookback_days)
-    hist.write(replace_by_key(hist.read(PURCHASE_COLUMNS), batch, ["po_no"]))
-    merged = _publish_pair(purchases_merged(hist.read().distinct()), base, "purchases")
+    the merged purchases table is brought up to date."""
+    hist = purchase_history(spark, base)
+    months = hist.replace_by_key(purchase_lines_a(tables.po_line, tables.inv_mast, tables.locations, as_of, lookback_days), ["po_no"])
+    merged = publish_months(lambda m: purchases_merged(hist.read(m).distinct()),
+                            reporting_pair(spark, base, "purchases", PURCHASES_MERGED_COLUMNS, "order_date"), months)
     return conform(merged, PURCHASES_REFRESH_COLUMNS)
 
 
 def first_purchases_load(spark: SparkSession, tables: Tables, base: str, as_of=AS_OF, lookback_days: int = 60) -> None:
     start = window_start(as_of, lookback_days)
     lines = purchase_lines_a(tables.po_line, tables.inv_mast, tables.locations, as_of=None, lookback_days=None)
-    VersionedTable(spark, f"{base}/history/purchases_a").write(
-        lines.filter(F.col("order_date") < as_date(start)))
+    purchase_history(spark, base).write(lines.filter(F.col("order_date") < as_date(start)))
 
 
 # ------------------------------------------------------------- jobs over a table root

@@ -153,6 +153,12 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(jpath))
 
 
+def mark_complete(spark: SparkSession, path: str) -> None:
+    """Leave a ``_SUCCESS`` file in a folder, as Spark does after a plain write."""
+    fs, jpath = _fs(spark, f"{path}/_SUCCESS")
+    fs.createNewFile(jpath)
+
+
 def list_files(spark: SparkSession, path: str) -> list[str]:
     fs, jpath = _fs(spark, path)
     if not fs.exists(jpath):

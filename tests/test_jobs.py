@@ -4,6 +4,7 @@ and plans stay free of Python UDFs, cartesian products and nested-loop joins."""
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 import os
 import tempfile
 from collections import Counter
@@ -14,9 +15,11 @@ from pyspark.sql import functions as F
 from erpflow.plans import fulfilment, inventory, invoices, receiving, refresh, sales
 from erpflow.session import job_folder
 from erpflow.sources.io import VersionedTable
+from erpflow.sources.monthly import MonthlyTable
 from erpflow.sources.tables import Tables
 from erpflow.streaming import feeds
 
+from builders import table
 from oracle import duck, rows_of, sql_rows
 
 
@@ -55,7 +58,7 @@ def test_inventory_and_fulfilment_reruns(spark, root):
     t, base = Tables(spark, root), job_folder(spark, "inventory_rerun")
     once = bag(inventory.refresh_inventory(spark, t, base))
     assert bag(inventory.refresh_inventory(spark, t, base)) == once
-    history = VersionedTable(spark, job_folder(spark, "fulfilment_rerun"))
+    history = fulfilment.timeline_history(spark, job_folder(spark, "fulfilment_rerun"))
     once = bag(fulfilment.refresh_fulfilment(history, t))
     assert bag(fulfilment.refresh_fulfilment(history, t)) == once
 
@@ -63,11 +66,56 @@ def test_inventory_and_fulfilment_reruns(spark, root):
 def test_receiving_rerun(spark, root):
     tx = receiving.transactions_at(spark, root)
     base = job_folder(spark, "receiving_rerun")
-    history = VersionedTable(spark, f"{base}/history")
+    history = receiving.movement_history(spark, f"{base}/history")
     history.write(tx.filter(F.col("date_created") < F.lit("2021-09-01").cast("timestamp_ntz")))
-    batch = tx.filter(F.col("date_created") >= F.lit("2021-09-01").cast("timestamp_ntz"))
-    once = bag(receiving.refresh_receiving(history, batch, f"{base}/ledger"))
-    assert bag(receiving.refresh_receiving(history, batch, f"{base}/ledger")) == once
+    once = bag(receiving.refresh_receiving(history, tx, f"{base}/ledger"))
+    assert bag(receiving.refresh_receiving(history, tx, f"{base}/ledger")) == once
+
+
+def test_a_transaction_keeps_its_rows_from_before_the_window(spark):
+    move = dict(location_id=1, bin="REC", transaction_number=5, inv_mast_uid=1)
+    rows = [dict(move, quantity=4, date_created="2021-08-30 00:00:00"), dict(move, quantity=-1, date_created="2021-09-02 00:00:00"),
+            dict(move, quantity=7, date_created="2021-10-02 00:00:00"), dict(move, transaction_number=6, quantity=2, date_created="2021-08-01 00:00:00")]
+    moves = table(spark, "", rows, receiving.BIN_TRANSACTION_COLUMNS)
+    history = receiving.movement_history(spark, job_folder(spark, "spanning"))
+    history.write(moves.filter("quantity = 4 OR quantity = 2"))
+    receiving.refresh_receiving(history, moves, job_folder(spark, "spanning_ledger"))
+    assert sorted(float(r.quantity) for r in history.read().collect()) == [-1, 2, 4]
+
+
+# ------------------------------------------------------------- tables by month
+def files(path: str) -> dict[str, set[str]]:
+    return {d: {f for f in names if f.endswith(".parquet")} for d, _, names in os.walk(path) if "stored_month=" in d}
+
+
+def test_a_merge_writes_only_the_months_it_changes(spark):
+    path = os.path.join(scratch(), "t")
+    t = MonthlyTable(spark, path, "doc string, day date, n int", F.col("day"))
+    rows = lambda *r: spark.createDataFrame([(d, day and dt.date.fromisoformat(day), n) for d, day, n in r], "doc string, day date, n int")
+    read = lambda: sorted((r.doc, str(r.day), r.n) for r in t.read().collect())
+    t.write(rows(("a", "2021-01-05", 1), ("a", "2021-02-05", 2), ("b", "2021-03-01", 3), ("c", "2021-04-01", 4), ("d", None, 5)))
+    before = files(path)
+    # Document a moves from January and February to March, so both months end up empty or smaller.
+    batch = rows(("a", "2021-03-09", 6))
+    assert t.replace_by_key(batch, ["doc"]) == ["2021-01", "2021-02", "2021-03"]
+    expected = [("a", "2021-03-09", 6), ("b", "2021-03-01", 3), ("c", "2021-04-01", 4), ("d", "None", 5)]
+    assert read() == expected
+    changed = {d[-7:] for d, names in files(path).items() if before.get(d) != names}
+    assert changed == {"2021-01", "2021-02", "2021-03"}
+    t.replace_by_key(batch, ["doc"])
+    assert read() == expected
+    assert t.replace_by_key(rows(), ["doc"]) == [] and read() == expected
+
+
+def test_invoice_refresh_leaves_old_months_alone_until_branches_are_mapped_anew(spark, root):
+    t, base = Tables(spark, root), job_folder(spark, "months")
+    refresh.first_invoice_load(spark, t, base)
+    refresh.refresh_invoices(spark, t, base)
+    local = base.removeprefix("file:")
+    before = files(local)
+    refresh.refresh_invoices(spark, t, base, as_of="2021-10-01 00:00:00", lookback_days=20)
+    changed = {d.split("stored_month=")[1] for d, names in files(local).items() if before.get(d) != names}
+    assert changed and min(changed) >= "2021-08" and len({d.split("stored_month=")[1] for d in before}) > 24
 
 
 # ------------------------------------------------------------- streams
