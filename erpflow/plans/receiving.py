@@ -7,7 +7,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.functions.dates import as_timestamp, month_start
@@ -112,28 +112,24 @@ def receiving_ledger(transactions: DataFrame, since=RECEIVING_SINCE, newest_firs
     A wholly unmatched issue appears once with no receipt; the unmatched
     remainder of a partly matched issue is shown only with ``keep_remainder``.
     """
-    moves = transactions.filter(F.col("date_created") >= as_timestamp(since))
-    receipts, matches, issues = allocate_quantities(
-        moves, GROUP, QUEUE_ORDER, newest_first=newest_first,
-        split=F.to_date("date_created"), null_safe=False)
-
-    def ledger_row(prefix: str, in_id, out_id, direction: str, qty):
-        p = prefix
-        return [in_id.cast("bigint").alias("in_record_id"), out_id.cast("bigint").alias("out_record_id"),
-                F.lit(direction).alias("direction"), F.col(f"{p}bin").alias("warehouse_bin_location"),
-                F.col(f"{p}inv_mast_uid").alias("invt_id"), F.col(f"{p}item_id").alias("item_id"),
-                F.col(f"{p}item_desc").alias("item_desc"), qty.alias("quantity"),
-                F.col(f"{p}date_created").alias("crtd_datetime"),
-                F.col(f"{p}location_id").cast("string").alias("site_id")]
-
-    ins = receipts.select(*ledger_row("", F.col("transaction_number"), F.lit(-1), "IN", F.col("quantity")))
-    m = matches.withColumnsRenamed({k: f"o_{k}" for k in GROUP})
-    outs = m.select(*ledger_row("o_", F.col("r_transaction_number"), F.col("o_transaction_number"), "OUT",
-                                -F.col("matched")))
-    lonely = issues.filter(F.col("unmatched") > 0) if keep_remainder else issues.filter(F.col("whole"))
-    rest_qty = -F.col("unmatched") if keep_remainder else F.col("quantity")
-    rest = lonely.select(*ledger_row("", F.lit(None), F.col("transaction_number"), "OUT", rest_qty))
-    return conform(ins.unionByName(outs).unionByName(rest), LEDGER_COLUMNS)
+    moves = allocate_quantities(transactions.filter(F.col("date_created") >= as_timestamp(since)), GROUP, QUEUE_ORDER,
+                                newest_first=newest_first, split=F.to_date("date_created"), null_safe=False)
+
+    def entry(source: str, in_id: Column, out_id: Column, direction: str, qty: Column) -> Column:
+        return F.struct(in_id.cast("bigint").alias("in_record_id"), out_id.cast("bigint").alias("out_record_id"), F.lit(direction).alias("direction"),
+                        *(F.col(source + c).alias(c) for c in ("item_id", "item_desc")), qty.cast("decimal(19,4)").alias("quantity"),
+                        F.col(source + "date_created").alias("crtd_datetime"))
+
+    own_id, nothing = F.col("transaction_number"), F.lit(None)
+    left_over = (F.col("unmatched") > 0) if keep_remainder else F.col("whole")
+    # A movement gives up to two ledger rows, so they come from one pass over the movements.
+    entries = F.array(
+        F.when(F.col("quantity") > 0, entry("", own_id, F.lit(-1), "IN", F.col("quantity"))),
+        F.when(F.col("matched").isNotNull(), entry("issue.", F.col("receipt.transaction_number"), F.col("issue.transaction_number"), "OUT", -F.col("matched"))),
+        F.when(left_over, entry("", nothing, own_id, "OUT", -F.col("unmatched"))))
+    ledger = moves.select(F.col("bin").alias("warehouse_bin_location"), F.col("inv_mast_uid").alias("invt_id"), F.col("location_id").alias("site_id"),
+                          F.inline(F.filter(entries, lambda e: e.isNotNull())))
+    return conform(ledger, LEDGER_COLUMNS)
 
 
 def allocation_balance_check(transactions: DataFrame, since=RECEIVING_SINCE) -> DataFrame:

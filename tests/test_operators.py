@@ -17,7 +17,7 @@ from erpflow.operators.joins import any_key_join
 from erpflow.operators.reshape import top_per_group
 from erpflow.operators.scan import running_total
 from erpflow.plans.purchasing import purchase_lines_a
-from erpflow.plans.receiving import receiving_ledger
+from erpflow.plans.receiving import receiving_ledger, transactions_at
 from erpflow.sources.tables import Tables
 
 from builders import table
@@ -27,6 +27,10 @@ def bag(df):
     return Counter(tuple(r) for r in df.collect())
 
 
+def matched_pairs(moves):
+    return moves.filter("matched IS NOT NULL").select(F.col("receipt.tid").alias("r_tid"), F.col("issue.tid").alias("o_tid"), "matched")
+
+
 # ------------------------------------------------------------- merges
 def test_replace_by_key_replaces_whole_groups_and_is_idempotent(spark):
     target = spark.createDataFrame([(1, "a"), (1, "b"), (1, "c"), (2, "d")], "k int, v string")
@@ -193,13 +197,18 @@ def test_allocation_matches_unit_by_unit_pairing(spark):
         # newest first: larger transaction numbers are newer here
         expected += _unit_pairing(sorted(rec, reverse=True), sorted(iss, reverse=True))
     df = spark.createDataFrame(rows, "g long, tid long, quantity decimal(19,4)")
-    _, matches, _ = allocate_quantities(df, ["g"], ["tid"], newest_first=True, split=F.col("tid") % 3 * 0)
+    matches = matched_pairs(allocate_quantities(df, ["g"], ["tid"], newest_first=True, split=F.col("tid") % 3 * 0, chunk=70_000))
     got = Counter()
     for r in matches.select("r_tid", "o_tid", "matched").collect():
         got[(r.r_tid, r.o_tid)] += int(r.matched)
     assert got == expected
 
 
+def test_the_ledger_reads_its_queues_at_most_three_times(spark, root):
+    plan = receiving_ledger(transactions_at(spark, root))._jdf.queryExecution().executedPlan().toString()
+    assert 1 <= plan.count("FileScan parquet") <= 3
+
+
 def test_allocation_splits_a_hot_group_correctly(spark):
     rng = random.Random(5)
     rows = []
@@ -207,8 +216,8 @@ def test_allocation_splits_a_hot_group_correctly(spark):
         q = rng.randint(1, 5) * (1 if rng.random() < 0.5 else -1)
         rows.append((1, i, i // 50, Decimal(q)))
     df = spark.createDataFrame(rows, "g long, tid long, day long, quantity decimal(19,4)")
-    plain = allocate_quantities(df, ["g"], ["tid"], newest_first=False)[1]
-    split = allocate_quantities(df, ["g"], ["tid"], newest_first=False, split=F.col("day"))[1]
+    plain = matched_pairs(allocate_quantities(df, ["g"], ["tid"], newest_first=False))
+    split = matched_pairs(allocate_quantities(df, ["g"], ["tid"], newest_first=False, split=F.col("day"), chunk=1_000_000))
     key = ["r_tid", "o_tid", "matched"]
     assert bag(plain.select(*key)) == bag(split.select(*key))
     per = defaultdict(int)

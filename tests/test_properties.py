@@ -60,7 +60,8 @@ moves = st.lists(st.tuples(st.integers(0, 2), st.integers(-9, 9).filter(lambda q
 def test_allocation_matches_the_smaller_side(spark, rows):
     data = [(g, i, Decimal(q)) for i, (g, q) in enumerate(rows)]
     df = spark.createDataFrame(data, "g long, tid long, quantity decimal(19,4)")
-    _, matches, issues = allocate_quantities(df, ["g"], ["tid"], newest_first=True, split=F.col("tid") % 4 * 0)
+    moves = allocate_quantities(df, ["g"], ["tid"], newest_first=True, split=F.col("tid") % 4 * 0, chunk=60_000)
+    matches, issues = moves.filter("matched IS NOT NULL"), moves.filter("unmatched IS NOT NULL")
     matched = defaultdict(Decimal)
     for r in matches.select("g", "matched").collect():
         matched[r.g] += r.matched
