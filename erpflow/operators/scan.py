@@ -63,7 +63,7 @@ def running_total(df: DataFrame, keys: Sequence[str], order: Sequence[Column],
         j = local.join(offsets, [*keys, "__split"], "left")
     out_cols = {name: F.col(f"__loc_{name}") + F.col(f"__off_{name}") for name in values}
     if seq:
-        out_cols[seq] = (F.col("__loc_n") + F.col("__off_n")).cast("int")
+        out_cols[seq] = F.col("__loc_n") + F.col("__off_n")
     j = j.withColumns(out_cols)
     drop = [c for c in j.columns if c.startswith("__loc_") or c.startswith("__off_") or c.startswith("__o_")
             or c == "__split"]

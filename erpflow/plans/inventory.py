@@ -17,7 +17,8 @@ from erpflow.operators.reshape import conform, layer_count, layer_mean, round_ha
 from erpflow.plans.common import B_COMPANY, sql_b_date, sql_b_qty
 from erpflow.plans.sales import sales_lines_a, sales_lines_b, sales_lines_b_sql
 from erpflow.session import job_folder
-from erpflow.sources.io import publish, write_partitions
+from erpflow.sources.io import write_partitions
+from erpflow.sources.monthly import MonthlyTable
 from erpflow.sources.tables import Tables
 
 # Default run date of the monthly job: mid-month, inside the extracts' range.
@@ -257,18 +258,19 @@ def transfer_lanes(transfers: DataFrame, lanes: DataFrame) -> DataFrame:
 def refresh_inventory(spark: SparkSession, tables: Tables, base: str, as_of=INVENTORY_AS_OF) -> DataFrame:
     """Monthly inventory job.
 
-    The snapshot at ``as_of`` replaces only its month partition of the
-    snapshot history; the position table is rebuilt from the whole history
-    and published.  Rerunning with the same ``as_of`` rewrites the same
-    partition with the same rows.
+    The snapshot at ``as_of`` replaces its month in the snapshot history, and
+    the position of that month, with what was sold and received in it, replaces
+    the month in the position table.  Closed months keep the quantities they
+    were closed with; neither they nor their sales and receipts are read.
+    Rerunning with the same ``as_of`` writes the same month with the same rows.
     """
-    history_path, position_path = f"{base}/snapshot_history", f"{base}/position"
-    snap = inventory_snapshot_a(tables.inv_loc, tables.inv_mast, tables.locations, as_of)
-    write_partitions(snap, history_path, ["trans_date"])
-    history = conform(spark.read.parquet(history_path), SNAPSHOT_COLUMNS)
+    history_path, month = f"{base}/snapshot_history", month_window(as_of)
+    write_partitions(inventory_snapshot_a(tables.inv_loc, tables.inv_mast, tables.locations, as_of), history_path, ["trans_date"])
+    history = spark.read.schema(SNAPSHOT_COLUMNS).parquet(history_path).filter(F.col("trans_date") == as_date(month[0]))
     sales_a = sales_lines_a(tables.invoice_line, tables.oe_line, tables.locations, as_of=None, lookback_days=None)
-    position = inventory_position(history, sales_a, tables.po_line, tables.inv_mast)
-    return conform(publish(position, [position_path]), REFRESH_COLUMNS)
+    positions = MonthlyTable(spark, f"{base}/position", POSITION_COLUMNS, F.col("trans_date"))
+    positions.write(inventory_position(history, sales_a, tables.po_line, tables.inv_mast, months=month), [str(month[0])[:7]])
+    return conform(positions.read(), REFRESH_COLUMNS)
 
 
 # ------------------------------------------------------------- jobs over a table root

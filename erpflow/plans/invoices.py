@@ -213,10 +213,10 @@ def purge_history(history: VersionedTable, account: str = GL_ACCOUNT) -> DataFra
 
 # ------------------------------------------------------------- B header history
 def one_header_per_id(b_order_hdr: DataFrame) -> DataFrame:
-    """One B header per ID: largest INV_AMT, then latest INV_DATE, then largest
-    TOT_COST, remaining columns as a final tie-break; identical rows count once."""
+    """One B header per ID: largest INV_AMT, then latest INV_DATE, then greatest
+    TOT_COST as text, remaining columns as a final tie-break; identical rows count once."""
     order = [F.col("INV_AMT").desc_nulls_last(), F.col("INV_DATE").desc_nulls_last(),
-             F.col("TOT_COST").desc_nulls_last()]
+             F.col("TOT_COST").cast("string").desc_nulls_last()]
     order += [F.col(c).asc_nulls_last() for c in b_order_hdr.columns if c not in
               ("ID", "INV_AMT", "INV_DATE", "TOT_COST")]
     w = Window.partitionBy("ID").orderBy(*order)
@@ -469,7 +469,7 @@ FROM invoice_line WHERE gl_revenue_account_no IS NULL OR gl_revenue_account_no <
 _B_KEPT_SQL = """
 SELECT * FROM (
   SELECT *, row_number() OVER (PARTITION BY ID ORDER BY INV_AMT DESC NULLS LAST, INV_DATE DESC NULLS LAST,
-         TOT_COST DESC NULLS LAST, CO_NUM, ORD_NUM, INV_NUM, CUST_NUM, CUST_DESC, CUST_TYPE, CUST_PO_NUM,
+         CAST(TOT_COST AS VARCHAR) DESC NULLS LAST, CO_NUM, ORD_NUM, INV_NUM, CUST_NUM, CUST_DESC, CUST_TYPE, CUST_PO_NUM,
          USER_ID, SEL_WHSE, SHIP_VIA_NUM, TOT_ORD_DOL, MERCH_AMT, ORD_DATE, PCK_DATE, REQ_DATE) AS rn
   FROM (SELECT DISTINCT * FROM b_order_hdr WHERE INV_NUM IS NOT NULL AND INV_NUM <> '') d) r
 WHERE rn = 1"""

@@ -255,12 +255,10 @@ def vendor_lead_time(po_line: DataFrame, accuracy: int = 10000) -> DataFrame:
     """Days from order to receipt per vendor and order month: line count, mean,
     and approximate median and 90th percentile.
 
-    Each distinct received line counts once; lines received before they were
-    ordered are left out.  Percentiles come from mergeable sketches, so a
-    vendor with most of the lines is summarised map-side.
+    Each distinct received line counts once.  Percentiles come from mergeable
+    sketches, so a vendor with most of the lines is summarised map-side.
     """
-    lines = (po_line.filter(F.col("received_date").isNotNull() & (F.col("received_date") >= F.col("order_date")))
-             .distinct())
+    lines = po_line.filter(F.col("received_date").isNotNull()).distinct()
     days = F.datediff(F.col("received_date").cast("date"), F.col("order_date").cast("date"))
     g = (lines.withColumn("__days", days)
          .groupBy("vendor_id", "vendor_name", F.trunc(F.col("order_date").cast("date"), "month").alias("month"))

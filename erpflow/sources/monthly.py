@@ -66,18 +66,21 @@ class MonthlyTable:
         mark_complete(self.spark, self.path)  # Spark leaves no marker when it replaces partitions
 
     def replace_by_key(self, batch: DataFrame, keys: Sequence[str],
-                       merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = replace_by_key) -> list[str]:
+                       merge: Callable[[DataFrame, DataFrame, Sequence[str]], DataFrame] = replace_by_key, dropped: DataFrame | None = None) -> list[str]:
         """Merge a batch by document key and return the months rewritten: those of the batch and of the rows it replaces.
 
-        Of the other months only the key columns are read, to see whether a
-        document of the batch had rows there.
+        ``dropped`` names further documents to remove.  Of the other months
+        only the key columns are read, to see whether a document had rows there.
         """
+        keys = list(keys)
         batch = materialize(batch.select(*column_names(self.columns)), "batch")
-        replaced = self.stored().select(*keys, "stored_month").join(batch.select(*keys).distinct(), list(keys), "left_semi")
+        named = batch.select(*keys) if dropped is None else batch.select(*keys).union(dropped.select(*keys))
+        replaced = self.stored().select(*keys, "stored_month").join(named.distinct(), keys, "left_semi")
         touched = batch.select(month_label(self.date).alias("stored_month")).union(replaced.select("stored_month")).distinct()
         months = sorted(r["stored_month"] for r in touched.collect())  # one row per month
         if months:
-            self.write(merge(self.read(months), batch, keys), months)
+            kept = self.read(months) if dropped is None else self.read(months).join(dropped.select(*keys).distinct(), keys, "left_anti")
+            self.write(merge(kept, batch, keys), months)
         return months
 
 

@@ -9,7 +9,7 @@
   earlier one, so micro-batch boundaries do not change the result.
 * ``pick_ship_stream``: running picked and shipped quantities per order line
   as audit rows arrive; repeated rows count once across restarts, and each
-  micro-batch rewrites only the hash buckets of the order lines it changed.
+  micro-batch appends the totals of the order lines it changed.
 
 All jobs run with a checkpoint, so a restart neither loses nor repeats input,
 and their per-batch writes are idempotent when a batch is replayed.
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from erpflow.functions.columns import blank_to_zero, parse_number
-from erpflow.operators.incremental import replace_by_key
+from erpflow.operators.reshape import column_names
 from erpflow.session import job_folder
 from erpflow.sources.io import VersionedTable, path_exists
 from erpflow.sources.schemas import FEED_FILE_SCHEMA, TABLE_SCHEMAS
@@ -179,59 +179,36 @@ def run_audit_pick_ship_stream(spark: SparkSession, root: str) -> DataFrame:
     return pick_ship_stream(spark, f"{root.rstrip('/')}/[a]udit_trail.parquet", f"{base}/results", f"{base}/checkpoint")
 
 
-def _bucket(buckets: int):
-    return F.pmod(F.xxhash64("order_no"), F.lit(buckets)).cast("int")
+def store_line_totals(batch: DataFrame, results: str, batch_id: int) -> None:
+    """Write the totals of the order lines that a batch changed, in a folder of the batch's own.
 
-
-def upsert_line_totals(batch: DataFrame, results: str, batch_id: int, buckets: int = 64) -> None:
-    """Replace the totals of the order lines in ``batch`` inside the results table.
-
-    Results are partitioned by a hash bucket of the order number; only the
-    buckets the batch touches are read and rewritten.  The merged rows are
-    staged per batch first (a plan may not overwrite what it reads), then
-    moved in with dynamic partition overwrite, so a replayed batch ends in
-    the same state.
+    Nothing else is read or written, and a replayed batch writes the same folder again.
     """
-    spark = batch.sparkSession
-    cols = [c.split(" ")[0] for c in PICK_SHIP_COLUMNS.split(", ")]
-    new = batch.select(*cols).withColumn("bucket", _bucket(buckets))
-    touched = [r.bucket for r in new.select("bucket").distinct().collect()]
-    if not touched:
-        return
-    if path_exists(spark, results):
-        current = (spark.read.schema(PICK_SHIP_COLUMNS + ", bucket int").parquet(results)
-                   .filter(F.col("bucket").isin(touched)))
-    else:
-        current = spark.createDataFrame([], PICK_SHIP_COLUMNS + ", bucket int")
-    merged = replace_by_key(current, new, ["order_no", "line_no"], null_safe=True)
-    staged = f"{results.rstrip('/')}_staged/batch={batch_id:09d}"
-    merged.write.mode("overwrite").parquet(staged)
-    (spark.read.parquet(staged).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("bucket").parquet(results))
+    batch.select(*column_names(PICK_SHIP_COLUMNS)).write.mode("overwrite").parquet(f"{results.rstrip('/')}/batch={batch_id}")
 
 
 def read_line_totals(spark: SparkSession, results: str) -> DataFrame:
+    """The newest totals of every order line."""
+    names = column_names(PICK_SHIP_COLUMNS)
     if not path_exists(spark, results):
         return spark.createDataFrame([], PICK_SHIP_COLUMNS)
-    cols = [c.split(" ")[0] for c in PICK_SHIP_COLUMNS.split(", ")]
-    return spark.read.schema(PICK_SHIP_COLUMNS + ", bucket int").parquet(results).select(*cols)
+    totals = F.struct(*names[2:])
+    return (spark.read.schema(f"{PICK_SHIP_COLUMNS}, batch bigint").parquet(results)
+            .groupBy(*names[:2]).agg(F.max_by(totals, "batch").alias("newest")).select(*names[:2], "newest.*"))
 
 
-def pick_ship_stream(spark: SparkSession, source: str, results: str, checkpoint: str,
-                     max_files_per_trigger: int | None = None, buckets: int = 64) -> DataFrame:
+def pick_ship_stream(spark: SparkSession, source: str, results: str, checkpoint: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream audit files from ``source`` (a folder or glob) into a results table.
 
     Each micro-batch carries the order lines whose totals changed (update
-    mode); they replace their rows in the results table bucket by bucket.
+    mode) and appends them; readers take the newest totals per line.
     """
     reader = spark.readStream.schema(TABLE_SCHEMAS["audit_trail"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     totals = pick_ship_totals(pick_ship_events(reader.parquet(source)))
     query = (totals.writeStream.outputMode("update").option("checkpointLocation", checkpoint)
-             .trigger(availableNow=True)
-             .foreachBatch(lambda df, batch_id: with_kept_rows(
-                 df, lambda kept: upsert_line_totals(kept, results, batch_id, buckets))).start())
+             .trigger(availableNow=True).foreachBatch(lambda df, batch_id: store_line_totals(df, results, batch_id)).start())
     query.awaitTermination()
     return read_line_totals(spark, results)
 

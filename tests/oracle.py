@@ -30,7 +30,7 @@ def _norm(v):
     if isinstance(v, float):
         if v != v:
             return "NaN"
-        return f"{round(v, 6):.6f}"
+        return f"{v:.10g}"  # sums may differ in their last digits with the order of rows
     if isinstance(v, int):
         return str(v)
     if isinstance(v, dt.datetime):

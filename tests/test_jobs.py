@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from erpflow.plans import fulfilment, inventory, invoices, receiving, refresh, sales
+from erpflow.plans.history_repair import repair_history
 from erpflow.session import job_folder
 from erpflow.sources.io import VersionedTable
 from erpflow.sources.monthly import MonthlyTable
@@ -63,6 +64,15 @@ def test_inventory_and_fulfilment_reruns(spark, root):
     assert bag(fulfilment.refresh_fulfilment(history, t)) == once
 
 
+def test_a_new_month_leaves_the_closed_positions_alone(spark, root):
+    t, base = Tables(spark, root), job_folder(spark, "inventory_months")
+    august = bag(inventory.refresh_inventory(spark, t, base, "2021-08-15"))
+    local = f"{base.removeprefix('file:')}/position"
+    before = files(local)
+    both = bag(inventory.refresh_inventory(spark, t, base, "2021-09-15"))
+    assert august < both and {d: f for d, f in files(local).items() if d in before} == before
+
+
 def test_receiving_rerun(spark, root):
     tx = receiving.transactions_at(spark, root)
     base = job_folder(spark, "receiving_rerun")
@@ -166,6 +176,23 @@ def test_audit_stream_restart_counts_repeats_once(spark, root):
     assert Counter(rows_of(out)) == Counter(want)
 
 
+def test_line_totals_take_replayed_batches_and_late_rows(spark):
+    # Made-up change-log rows for the test.
+    base, change = scratch(), dict(key1_cd="order_no", key1_value="1", line_no=None, column_changed="qty_on_pick_tickets", created_by="a")
+    land = lambda name, *rows: table(spark, "audit_trail", [change | dict(new_value=v, date_created=f"{d} 00:00:00") | more for v, d, more in rows]).write.parquet(f"{base}/audit/{name}")
+    run = lambda: {(r.order_no, r.picks, r.qty_picked, str(r.last_event)[:10]) for r in feeds.pick_ship_stream(spark, f"{base}/audit/*", f"{base}/results", f"{base}/ckpt").collect()}
+    land("p1", ("2", "2021-05-01", {}), ("4", "2021-05-01", {"key1_value": "2"}))
+    assert run() == {("1", 1, 2.0, "2021-05-01"), ("2", 1, 4.0, "2021-05-01")}
+    land("p2", ("3", "2020-01-01", {}), ("2", "2021-05-01", {}))  # a late row and one sent again
+    expected = {("1", 2, 5.0, "2021-05-01"), ("2", 1, 4.0, "2021-05-01")}
+    assert run() == expected
+    folders = sorted(f for f in os.listdir(f"{base}/results") if f.startswith("batch="))
+    last = spark.read.schema(feeds.PICK_SHIP_COLUMNS).parquet(f"{base}/results/{folders[-1]}")
+    assert [r.order_no for r in last.collect()] == ["1"]  # only the line that changed
+    feeds.store_line_totals(spark.createDataFrame(last.collect(), feeds.PICK_SHIP_COLUMNS), f"{base}/results", int(folders[-1].removeprefix("batch=")))
+    assert run() == expected
+
+
 # ------------------------------------------------------------- estimates
 def test_approx_customers_within_five_percent(spark, root):
     got = {(r.company, r.month): r.customers for r in invoices.run_approx_customers_monthly(spark, root).collect()}
@@ -234,7 +261,7 @@ def test_vendor_lead_time_percentiles_rank_error(spark, root):
     sql = """
     SELECT vendor_id, vendor_name, CAST(date_trunc('month', order_date) AS DATE),
            list(date_diff('day', CAST(order_date AS DATE), CAST(received_date AS DATE)) ORDER BY 1)
-    FROM (SELECT DISTINCT * FROM po_line WHERE received_date IS NOT NULL AND received_date >= order_date) l
+    FROM (SELECT DISTINCT * FROM po_line WHERE received_date IS NOT NULL) l
     GROUP BY 1, 2, 3"""
     exact = {(r[0], r[1], r[2]): sorted(r[3]) for r in duck(root).execute(sql).fetchall()}
     assert len(got) == len(exact)
@@ -254,3 +281,20 @@ def test_superseded_versions_are_listed_not_deleted(spark):
     assert [p.rsplit("/", 1)[-1] for p in old] == ["v=000000", "v=000001"]
     assert all(os.path.exists(p.replace("file:", "")) for p in old)
     assert [r.k for r in t.read().collect()] == [3]
+
+
+def test_a_repaired_history_equals_its_source(spark):
+    base = scratch()
+    history, removed = (MonthlyTable(spark, f"{base}/{n}", "doc string, day date, price decimal(19,4)", F.col("day")) for n in ("history", "removed"))
+    rows = lambda *r: spark.createDataFrame([(d, day and dt.date.fromisoformat(day), price) for d, day, price in r], "doc string, day date, price int").withColumn("price", F.col("price").cast("decimal(19,4)"))
+    history.write(rows(("same", "2021-01-01", None), ("same", "2021-01-01", None), ("gone", "2021-02-01", 2), ("moved", "2021-03-01", 3), ("cut", "2021-04-01", 4), ("cut", "2021-04-01", 5)))
+    source = rows(("same", "2021-01-01", None), ("moved", "2021-05-01", 3), ("cut", "2021-04-01", 4), ("new", None, 6))
+    before = files(f"{base}/history")
+    found = repair_history(history, removed, source, "doc", "price").collect()
+    assert {(r.doc, r.status, r.history_lines, r.source_lines, int(r.history_amount), int(r.source_amount)) for r in found} == {
+        ("gone", "deleted", 1, 0, 2, 0), ("moved", "changed", 1, 1, 3, 3), ("cut", "changed", 2, 1, 9, 4), ("new", "missing", 0, 1, 0, 6)}
+    assert set(bag(history.read())) == set(bag(source)) and [r.doc for r in removed.read().collect()] == ["gone"]
+    after = files(f"{base}/history")
+    january = next(d for d in before if d.endswith("2021-01"))
+    assert after[january] == before[january]
+    assert repair_history(history, removed, source, "doc", "price").collect() == [] and files(f"{base}/history") == after
