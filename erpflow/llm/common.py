@@ -35,9 +35,13 @@ ROW = ["row_id", "variant"]
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
-    """Add the order of documents: the id (missing ones first), then a checksum of the text for repeated ids."""
-    return docs.withColumns({"row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)),
-                             "variant": F.coalesce(F.crc32("text"), F.lit(-1))})
+    """Add the order of documents: the id (missing ones first), then a digest of the text for repeated ids.
+
+    The digest has 64 bits of the text's MD5, so billions of rows may share an
+    id, or have none, before two different texts are taken for one.
+    """
+    digest = F.conv(F.substring(F.md5("text"), 1, 16), 16, -10).cast("long")
+    return docs.withColumns({"row_id": F.coalesce(F.col("doc_id").cast("long"), F.lit(LOWEST)), "variant": F.coalesce(digest, F.lit(-1))})
 
 
 def possibly_in(ids: DataFrame, column: str, bits: int = 1 << 24) -> Callable[[Column], Column]:
