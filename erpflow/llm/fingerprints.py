@@ -73,14 +73,24 @@ def likeness(a: np.ndarray, b: np.ndarray) -> float:
     return common / (len(a) + len(b) - common) if len(a) or len(b) else 1.0
 
 
-def containment(a: np.ndarray, b: np.ndarray) -> float:
-    """Estimated share of ``a`` that ``b`` contains; 1 if ``a`` is empty."""
-    return shared(a, b) / len(a) if len(a) else 1.0
+def sampled(hashes: np.ndarray) -> np.ndarray:
+    """The hashes below the threshold, without the one that stands for a text that has none there."""
+    return hashes[hashes < (1 << 32) // FRACTION]
+
+
+def containment(a: np.ndarray, b: np.ndarray) -> float | None:
+    """Estimated share of ``a`` that ``b`` contains; 1 if ``a`` is empty, None if it is too short to say."""
+    if not len(a):
+        return 1.0
+    known = sampled(a)
+    return shared(known, b) / len(known) if len(known) else None
 
 
 def merge(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     """Fingerprint of both texts together."""
-    return np.union1d(a, b)
+    both = np.union1d(a, b)
+    known = sampled(both)
+    return known if len(known) else both[:1]
 
 
 def fingerprints(docs: DataFrame) -> DataFrame:

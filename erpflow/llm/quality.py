@@ -89,7 +89,7 @@ def fit(raw: np.ndarray, labels: np.ndarray, rank: int = 8, steps: int = 1400, r
                 first[k] = 0.9 * first[k] + 0.1 * slope
                 second[k] = 0.999 * second[k] + 0.001 * slope ** 2
                 values[k] = values[k] - rate * max(0.0, 1 - step / steps) * (first[k] / (1 - 0.9 ** step)) / (np.sqrt(second[k] / (1 - 0.999 ** step)) + 1e-8)
-    return FactorisationMachine(float(values[0]), values[1], values[2], mean, scale)
+    return FactorisationMachine(float(values[0]), values[1], values[2] if len(x) else np.zeros_like(values[2]), mean, scale)
 
 
 def labelled_sample(docs: DataFrame, labels: DataFrame, limit: int) -> DataFrame:

@@ -66,9 +66,9 @@ class Lexicon:
         finder.make_automaton()
         out = []
         for text in docs:
-            plain = f" {folded(text)} "
-            found = sum(weight for _, weight in finder.iter(plain))
-            out.append(100 * max(found, 0.0) / max(len(plain.split()), 1) if found > 0 else 0.0)
+            words = folded(text).split()  # marks and repeated blanks within a phrase don't count
+            found = sum(weight for _, weight in finder.iter(f" {' '.join(words)} "))
+            out.append(100 * found / len(words) if found > 0 else 0.0)
         return np.array(out)
 
     def scores(self, densities: np.ndarray) -> np.ndarray:

@@ -285,7 +285,7 @@ def test_quality_model_tells_shouting_from_prose(spark, docs, empty):
     assert all((scores[k] >= 0.5) == (label > 0) for k, _, label in made[200:])
     assert all(0 <= r.score <= 1 for r in quality.score(docs, model).collect())
     untaught = quality.train(empty, empty.selectExpr("doc_id", "1 AS label"))
-    assert {r.score for r in quality.score(docs, untaught).collect()} <= {0.5} or quality.score(docs, untaught).count() == docs.count()
+    assert {r.score for r in quality.score(docs, untaught).collect()} == {0.5}
 
 
 def test_machine_sums_all_pairs():
