@@ -152,7 +152,7 @@ SELECT company, prod_num, vendor_id, vendor_name, po_count FROM (
 
 # ------------------------------------------------------------- source B and vendor feeds
 def purchase_lines_b(po_line_b: DataFrame, po_hdr_b: DataFrame, product: DataFrame, category: DataFrame,
-                     vendor: DataFrame, buyer: DataFrame, start, end=None, company: str = "001",
+                     vendor: DataFrame, buyer: DataFrame, company: str, start, end=None,
                      warehouse_names: dict[str, str] | None = None, zero_fill: bool = True) -> DataFrame:
     """B purchase-history lines in the shared 25-column layout.
 

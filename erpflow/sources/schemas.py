@@ -1,7 +1,8 @@
 """Declared schemas of the raw ERP extracts and the feed files.
 
-Every reader uses one of these instead of inferring types, so a changed
-extract fails loudly instead of silently retyping a column.
+Every reader uses one of these instead of inferring types, so a column whose
+type has changed fails loudly.  A column that is missing from the files reads
+as NULL; ``tables.missing_columns`` finds those before a load.
 """
 
 from __future__ import annotations

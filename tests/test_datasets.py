@@ -214,7 +214,7 @@ def test_purchase_lines_b_fallbacks(spark):
     cat = spark.createDataFrame([], "CO_NUM string, PLINE_NUM string, PLINE_DESC string")
     vend = spark.createDataFrame([("001", "101", "Vendor One")], "CO_NUM string, VEND_NUM string, VEND_DESC string")
     buyer = spark.createDataFrame([], "CO_NUM string, BUYER_NUM string, BUYER_DESC string")
-    row = purchase_lines_b(line, hdr, product, cat, vend, buyer, start="2021-01-01",
+    row = purchase_lines_b(line, hdr, product, cat, vend, buyer, company="001", start="2021-01-01",
                            warehouse_names={"01": "Made-up Warehouse"}).first()
     assert (row.buyer_name, row.qty_ordered, str(row.promised_del_date), row.location_name, row.vendor_name) == \
         ("B7", 0.0, "1900-01-01", "Made-up Warehouse", "Vendor One")

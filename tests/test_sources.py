@@ -79,3 +79,11 @@ def test_typed_headers_quarantine_the_first_failing_date(spark):
         ("ok", "2021-01-02", None, "1900-01-01")]
     assert sorted((r.ID, r.reason) for r in quarantine.collect()) == [("bad-pick", "PCK_DATE"),
                                                                       ("no-order-date", "ORD_DATE")]
+
+
+def test_missing_columns_are_named(spark, root, tmp_path):
+    from erpflow.sources.tables import missing_columns
+
+    assert missing_columns(spark, root) == {}
+    spark.range(1).selectExpr("id AS location_id", "id AS inv_mast_uid", "0 AS qty_on_hand").write.parquet(f"file://{tmp_path}/inv_loc.parquet")
+    assert missing_columns(spark, f"file://{tmp_path}", "inv_loc") == {"inv_loc": ["primary_supplier_id", "supplier_part_no", "qty_allocated"]}
