@@ -10,6 +10,9 @@ The distance is a metric, which decides what never has to be compared:
    document goes to its nearest one, and by the triangle inequality also to every
    pivot that a partner of it could be nearest to.  Regions are split again in the
    same way until splitting stops to help, and are then joined exactly.
+3. In a large region, a document meets only those that share one of its rarest
+   shingles there, and sketches of a few bits per shingle, which never overstate
+   a distance, rule out most of these before the sets are compared.
 
 Documents with equal shingle sets are one node throughout, and documents known to
 be connected are not compared again, so large groups of copies stay cheap.
@@ -83,32 +86,59 @@ def touching_regions(sets: DataFrame) -> DataFrame:
     return near.join(hubs, "pivot").select(F.col("hub").alias("a"), F.col("set_id").alias("b"))
 
 
+def spans(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of all spans in a row: ``lengths`` numbers from each of ``starts``."""
+    ends = np.cumsum(lengths)
+    return np.repeat(starts - (ends - lengths), lengths) + np.arange(ends[-1] if len(ends) else 0)
+
+
 class Region:
     """Documents of one group as rows of shared-shingle codes, with the links found so far."""
 
     def __init__(self, sets: list[np.ndarray]):
         self.sizes = np.array([len(s) for s in sets])
         self.starts = np.cumsum(self.sizes) - self.sizes
-        _, self.codes = np.unique(np.concatenate(sets), return_inverse=True)
+        _, codes, counts = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        rank = np.empty(len(counts), np.int64)
+        rank[np.argsort(counts, kind="stable")] = np.arange(len(counts))
+        # Codes ascend with their frequency in the group, and each row starts with its rarest.
+        self.codes = np.sort(np.repeat(np.arange(len(sets)), self.sizes) * len(rank) + rank[codes]) % len(rank)
+        self.mark = np.zeros(len(rank), bool)
         self.root = np.arange(len(sets))
+        self.members = {k: [k] for k in range(len(sets))}
 
     def measure(self, pivot: int, rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Distances from ``pivot`` to ``rows``, and which of them are linked to it."""
-        mark = np.zeros(self.codes.max() + 1, bool)
-        mark[self.codes[self.starts[pivot]:self.starts[pivot] + self.sizes[pivot]]] = True
+        own = self.codes[self.starts[pivot]:self.starts[pivot] + self.sizes[pivot]]
         sizes = self.sizes[rows]
-        ends = np.cumsum(sizes)
-        where = np.repeat(self.starts[rows] - (ends - sizes), sizes) + np.arange(ends[-1])
-        common = np.add.reduceat(mark[self.codes[where]].astype(np.int64), ends - sizes)
+        self.mark[own] = True
+        common = np.add.reduceat(self.mark[self.codes[spans(self.starts[rows], sizes)]].astype(np.int64), np.cumsum(sizes) - sizes)
+        self.mark[own] = False
         union = sizes + self.sizes[pivot] - common
         return 1 - common / union, 100 * common >= PERCENT * union
 
     def link(self, pivot: int, rows: np.ndarray) -> None:
-        roots = np.unique(self.root[np.append(rows, pivot)])
-        if len(roots) > 1:
-            self.root[np.isin(self.root, roots)] = roots[0]
-
-    def connect(self, rows: np.ndarray) -> None:
+        roots = {*self.root[rows].tolist(), int(self.root[pivot])}
+        largest = max(roots, key=lambda r: len(self.members[r]))
+        for root in roots:
+            if root != largest:
+                moved = self.members.pop(root)
+                self.root[moved] = largest
+                self.members[largest] += moved
+
+    def sketches(self, rows: np.ndarray, words: int) -> np.ndarray:
+        """A column of ``words`` 64-bit words per row: each code flips one bit.
+
+        Two columns differ in no more bits than the sets differ in shingles.
+        """
+        table = np.zeros((words, len(rows)), np.uint64)
+        for some in np.array_split(np.arange(len(rows)), self.sizes[rows].sum() // BLOCK + 1):
+            sizes = self.sizes[rows[some]]
+            bit = self.codes[spans(self.starts[rows[some]], sizes)] % (64 * words)
+            np.bitwise_xor.at(table, (bit // 64, np.repeat(some, sizes)), np.uint64(1) << (bit % 64).astype(np.uint64))
+        return table
+
+    def connect_few(self, rows: np.ndarray) -> None:
         """Compare all that is not connected yet: from each document to those still apart from it."""
         left = rows
         while len(left) > 1:
@@ -123,6 +153,40 @@ class Region:
                     front.extend(found.tolist())
                     left = left[~np.isin(left, found)]
 
+    def connect(self, rows: np.ndarray) -> None:
+        """Compare each document with the smaller ones that share one of its rarest shingles and aren't connected to it yet."""
+        rows = rows[np.argsort(self.sizes[rows], kind="stable")]
+        sizes = self.sizes[rows]
+        # The rarest shingle that two similar documents share is among so many of the smaller one's, and of the larger one's.
+        known = sizes * (100 - PERCENT) // (100 + PERCENT) + 1
+        asked = sizes * (100 - PERCENT) // 100 + 1
+        holders = np.sort(self.codes[spans(self.starts[rows], known)] * len(rows) + np.repeat(np.arange(len(rows)), known))
+        least = np.searchsorted(sizes, -(-PERCENT * sizes // 100))
+        width = first = 0
+        for at, row in enumerate(rows):
+            if sizes[at] >= 32 * width:  # sketches have 2 to 4 bits per shingle
+                width = 1 << max(int(sizes[at]).bit_length() - 5, 0)
+                first = least[at]
+                sketch = self.sketches(rows[first:np.searchsorted(sizes, 32 * width)], width)
+            codes = self.codes[self.starts[row]:self.starts[row] + asked[at]] * len(rows)
+            starts = np.searchsorted(holders, codes + least[at])
+            lengths = np.searchsorted(holders, codes + at) - starts
+            if lengths.sum() < at - least[at]:
+                near = holders[spans(starts, lengths)] % len(rows)
+                differ = sketch[:, near - first]
+            else:
+                near = np.arange(least[at], at)
+                differ = sketch[:, least[at] - first:at - first]
+            differ = np.bitwise_count(differ ^ sketch[:, at - first, None]).sum(0, dtype=np.int64)
+            possible = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[near] + sizes[at])
+            near, differ = near[possible], differ[possible]
+            left, some = rows[near[np.argsort(differ, kind="stable")]], 8
+            while len(left := left[self.root[left] != self.root[row]]):
+                _, linked = self.measure(row, left[:some])
+                if linked.any():
+                    self.link(row, left[:some][linked])
+                left, some = left[some:], 2 * some
+
     def join(self, few: int = 48, pivots: int = 12) -> np.ndarray:
         """Find the connected documents: a component number for each row."""
         waiting = [np.arange(len(self.sizes))]
@@ -131,7 +195,7 @@ class Region:
             if len(rows) < 2 or (self.root[rows] == self.root[rows[0]]).all():
                 continue
             if len(rows) <= few:
-                self.connect(rows)
+                self.connect_few(rows)
                 continue
             chosen = rows[np.linspace(0, len(rows) - 1, pivots).astype(int)]
             distances = np.empty((len(chosen), len(rows)))
@@ -142,8 +206,8 @@ class Region:
             # A partner of a document is at most FAR away, so its distances differ by no more than that.
             regions = [rows[(d < 1) & (d <= nearest + 2 * FAR + 1e-9)] for d in distances]
             regions.append(rows[nearest >= 1 - FAR - 1e-9])
-            if sum(map(len, regions)) > 2 * len(rows):
-                self.connect(rows)  # too close together for pivots to tell them apart
+            if sum(map(len, regions)) > 2 * len(rows) or 2 * max(map(len, regions)) > len(rows):
+                self.connect(rows)  # pivots don't tell them apart
             else:
                 waiting.extend(r for r in regions if len(r) > 1)
         return self.root

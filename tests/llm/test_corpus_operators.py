@@ -170,6 +170,26 @@ def test_pivots_split_regions_without_losing_links():
     assert len(set(zip(roots, plain))) == len(set(roots)) == len(set(plain))
 
 
+def test_short_documents_with_common_sentences_are_told_apart_quickly():
+    rng = np.random.default_rng(4)
+    # Made-up sentences; each document consists of three, so nearly all are connected by shared ones.
+    sentences = np.sort(rng.integers(0, 1 << 60, (800, 14)), axis=1)
+    sets = [np.unique(sentences[rng.choice(800, 3, replace=False)]).astype(np.uint64) for _ in range(6000)]
+    # Every tenth has a copy that lacks a tenth or a quarter of its shingles: one is similar, the other not.
+    sets += [s[k % 2 * 6 + 4:] for k, s in enumerate(sets[::10])]
+    region, compared = jaccard_join.Region(sets), []
+    measure = region.measure
+    region.measure = lambda pivot, rows: compared.append(len(rows)) or measure(pivot, rows)
+    roots = region.join()
+    assert sum(compared) < 40 * len(sets)
+    for k in range(600):
+        assert (roots[6000 + k] == roots[10 * k]) == (k % 2 == 0)
+    for a in range(0, len(sets), 97):
+        common = np.array([len(np.intersect1d(sets[a], s, assume_unique=True)) for s in sets])
+        similar = 100 * common >= 80 * (np.array([len(s) for s in sets]) + len(sets[a]) - common)
+        assert (roots[similar] == roots[a]).all()
+
+
 def test_similar_documents_without_ids_meet_only_their_own_texts(spark):
     made = [words(200 + k // 2, 60) + " end" * (k % 2) for k in range(40)]
     unnamed = spark.createDataFrame([(None, t) for t in made], "doc_id long, text string")
