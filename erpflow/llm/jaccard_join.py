@@ -179,8 +179,8 @@ class Region:
                 differ = sketch[:, least[at] - first:at - first]
             differ = np.bitwise_count(differ ^ sketch[:, at - first, None]).sum(0, dtype=np.int64)
             possible = (100 + PERCENT) * differ <= (100 - PERCENT) * (sizes[near] + sizes[at])
-            near, differ = near[possible], differ[possible]
-            left, some = rows[near[np.argsort(differ, kind="stable")]], 8
+            near, once = np.unique(near[possible], return_index=True)  # several shingles may lead to one document
+            left, some = rows[near[np.argsort(differ[possible][once], kind="stable")]], 8
             while len(left := left[self.root[left] != self.root[row]]):
                 _, linked = self.measure(row, left[:some])
                 if linked.any():
@@ -236,6 +236,18 @@ def links_within(groups: DataFrame, docs: DataFrame) -> DataFrame:
     return member_texts(groups, docs).groupBy("part").applyInArrow(run, "a long, b long")
 
 
+def in_blocks(members: DataFrame) -> DataFrame:
+    """Row key, set_id and part of every member, with a large group cut into blocks of which every two meet as one part.
+
+    Two blocks that meet are also compared within, so no block needs a part of its own.
+    """
+    blocks = members.groupBy("part").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
+    dealt = members.join(blocks, "part").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
+        "row.row_id", "row.variant", "set_id", "part", "blocks", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
+    return dealt.where("blocks = 1 OR own <> other").select(
+        *ROW, "set_id", F.struct("part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
+
+
 def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The shingle set of every row, and the component and smallest document id of every set."""
     sets = stored(shingle_sets(docs), "jaccard-sets")
@@ -244,12 +256,7 @@ def linked_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     firsts = sets.where("set_id IS NOT NULL").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.min("n_shingles").alias("n"), F.min(F.struct(F.col("doc_id").isNull().alias("unnamed"), *ROW)).alias("row"))
     members = stored(groups.join(firsts, "set_id"), "jaccard-groups")
-    # A large group is cut into blocks, and every two blocks meet in a task of their own.
-    blocks = members.groupBy("part").agg(F.ceil(F.sum("n") / BLOCK).alias("blocks"))
-    dealt = members.join(blocks, "part").withColumn("own", F.pmod(F.xxhash64("set_id"), "blocks")).select(
-        "row.row_id", "row.variant", "set_id", "part", "own", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("other"))
-    dealt = dealt.select(*ROW, "set_id", F.struct("part", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j")).alias("part"))
-    linked = components(links_within(dealt, docs)).withColumnsRenamed({"node": "set_id"})
+    linked = components(links_within(in_blocks(members), docs)).withColumnsRenamed({"node": "set_id"})
     return sets, firsts.join(linked, "set_id", "left").select("set_id", "doc_id", F.coalesce("component", "set_id").alias("component"))
 
 

@@ -190,6 +190,18 @@ def test_short_documents_with_common_sentences_are_told_apart_quickly():
         assert (roots[similar] == roots[a]).all()
 
 
+def test_groups_of_several_blocks_keep_one_of_each(spark, monkeypatch):
+    # Made-up near copies: every text differs from its neighbours by one word at the end.
+    near = [(k, words(300, 60) + f" end{k}") for k in range(40)]
+    docs = spark.createDataFrame([*near, (90, words(301, 60))], "doc_id long, text string")
+    members, dealt = jaccard_join.in_blocks, []
+    monkeypatch.setattr(jaccard_join, "in_blocks", lambda m: dealt.append(members(m)) or dealt[-1])
+    for size, copies in ((40 * 57, 1), (20 * 57, 1), (10 * 57, 3)):
+        monkeypatch.setattr(jaccard_join, "BLOCK", size)
+        assert sorted(r.doc_id for r in jaccard_join.keep_one_of_each(docs).collect()) == [0, 90]
+        assert dealt[-1].count() == 40 * copies
+
+
 def test_similar_documents_without_ids_meet_only_their_own_texts(spark):
     made = [words(200 + k // 2, 60) + " end" * (k % 2) for k in range(40)]
     unnamed = spark.createDataFrame([(None, t) for t in made], "doc_id long, text string")
